@@ -65,9 +65,13 @@ def classify_lines(
         header = header_of(lines)
     elif isinstance(header, str):
         header = F.lit(header)
+    # The fields come out of a generator so that the CSV split runs once per
+    # line: a later filter on the class (or on a typed value) cannot be pushed
+    # below a generator, whereas through a plain projection the optimizer
+    # would copy the split into every reference of the filter condition.
     fields = F.from_csv(F.col("line"), _field_schema(layout), _CSV_OPTIONS)
-    parsed = lines.withColumn("_f", fields)
-    f = [F.col(f"_f.f{i}") for i in range(layout.width)]
+    parsed = lines.select(*lines.columns, F.inline(F.array(fields)))
+    f = [F.col(f"f{i}") for i in range(layout.width)]
     dt = parse_reading_date(f[0])
     bad_measure = (f[1].isNotNull() & ~is_decimal_text(f[1])) | (
         f[2].isNotNull() & ~is_decimal_text(f[2])

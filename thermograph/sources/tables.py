@@ -30,11 +30,25 @@ def read_country_readings(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, root, "country_readings", COUNTRY_READINGS)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Parsing CSV text is the one CPU-heavy step of the jobs.  A large input
+    already arrives in many splits and is returned unchanged (no shuffle); a
+    small one held in a single file or row group would otherwise be parsed
+    by one task while the other cores idle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_city_lines(spark: SparkSession, root: str) -> DataFrame:
     """Raw lines of city CSV files, one row per physical line."""
-    return _read(spark, root, "city_lines", LINES)
+    return spread_small_input(_read(spark, root, "city_lines", LINES))
 
 
 def read_country_lines(spark: SparkSession, root: str) -> DataFrame:
     """Raw lines of country CSV files, one row per physical line."""
-    return _read(spark, root, "country_lines", LINES)
+    return spread_small_input(_read(spark, root, "country_lines", LINES))
