@@ -42,7 +42,11 @@ def frames_equal(got, want, tol=1e-9):
 
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     assert len(got) == len(want), (len(got), len(want))
-    keys = [c for c in got.columns if not pd.api.types.is_float_dtype(got[c])]
+    # Sort by every column, exact ones first: a nullable integer column such
+    # as a period arrives as float in pandas but still identifies the row.
+    keys = [c for c in got.columns if not pd.api.types.is_float_dtype(got[c])] + [
+        c for c in got.columns if pd.api.types.is_float_dtype(got[c])
+    ]
 
     def prep(df):
         df = df.copy()
