@@ -216,3 +216,20 @@ def country_warming_trend(spark: SparkSession, root: str) -> DataFrame:
 def anomalous_city_readings(spark: SparkSession, root: str) -> DataFrame:
     """Readings more than three standard deviations from their station-month mean."""
     return climate.anomalous_readings(_city(spark, root))
+
+
+# --- models ----------------------------------------------------------------------
+
+
+def city_temperature_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly forecast for each city's next five years: recent normal plus trend."""
+    from thermograph.operators.forecast import monthly_forecast
+
+    return monthly_forecast(_city(spark, root), horizon=5, base_years=30)
+
+
+def city_climate_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cities grouped by k-means on their twelve-month temperature profile."""
+    from thermograph.operators.clusters import climate_clusters
+
+    return climate_clusters(_city(spark, root), k=6)
