@@ -140,8 +140,9 @@ def latest_readings(readings: DataFrame) -> DataFrame:
 
     Ties on ``loaded_at`` go to the larger temperature, then the larger
     uncertainty, NULLs lowest.  A ``max`` over a struct in that order is an
-    ordinary aggregate, so each partition pre-reduces its rows before the
-    shuffle instead of sorting every delivery of a station.
+    ordinary aggregate with a partial step, so each partition collapses
+    repeats and re-deliveries before the shuffle rather than shipping every
+    delivery to a window.
     """
     pick = F.max(
         F.struct(
