@@ -1,66 +1,33 @@
-"""A keyed table updated by micro-batches, in versioned Parquet folders.
-
-``upsert_batch(batch, epoch)`` replaces the rows of the keys present in the
-batch and keeps every other row.  Each epoch writes a complete new version
-and then a commit row; a replayed epoch (after a failure) is skipped when its
-commit exists, or rewritten in full when it does not, so the table never
-holds a key twice and never loses one.
+"""A keyed table that micro-batches update by replacing the rows of their keys.
+
+``upsert_batch(batch, epoch)`` is a ``foreachBatch`` sink: the rows of the
+keys present in the batch replace the stored rows of those keys, and every
+other row stays.  The table is bucketed (``thermograph.sinks.bucketed``), so
+an epoch rewrites only the buckets its keys fall in; an epoch already
+committed is skipped on replay, and a replay after a crash before the commit
+rewrites the same rows, so no key is ever stored twice or lost.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("epoch", T.LongType()),
-        T.StructField("version", T.StringType()),
-        T.StructField("committed_at", T.TimestampType()),
-    ]
-)
+from thermograph.sinks.bucketed import BucketedTable
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, folder: str, keys: list[str]):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
+    def __init__(self, spark: SparkSession, folder: str, keys: list[str], schema, buckets: int = 64):
         self.keys = keys
+        self.table = BucketedTable(spark, folder, keys, schema, buckets)
 
-    def _last(self):
-        try:
-            rows = (
-                self.spark.read.schema(_COMMIT_SCHEMA)
-                .parquet(f"{self.folder}/_commits")
-                .orderBy(F.col("epoch").desc())
-                .limit(1)
-                .collect()
-            )
-        except Exception as exc:  # nothing committed yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        return rows[0] if rows else None
-
-    def read(self) -> DataFrame | None:
-        """The current table, or None before the first commit."""
-        last = self._last()
-        return None if last is None else self.spark.read.parquet(last.version)
+    def read(self) -> DataFrame:
+        """The current table."""
+        return self.table.read()
 
     def upsert_batch(self, batch: DataFrame, epoch: int) -> None:
-        last = self._last()
-        if last is not None and epoch <= last.epoch:
-            return
-        current = None if last is None else self.spark.read.schema(batch.schema).parquet(last.version)
-        merged = batch if current is None else current.join(
-            batch.select(*self.keys), self.keys, "left_anti"
-        ).unionByName(batch)
-        version = f"{self.folder}/v{epoch:012d}"
-        merged.write.mode("overwrite").parquet(version)
-        commit = self.spark.createDataFrame(
-            [(epoch, version, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))], _COMMIT_SCHEMA
-        )
-        commit.coalesce(1).write.mode("append").parquet(f"{self.folder}/_commits")
+        keys = self.keys
+
+        def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.join(new.select(*keys), keys, "left_anti").unionByName(new)
+
+        self.table.apply(batch, f"{epoch:012d}", replace)

@@ -32,6 +32,11 @@ def yearly_stats(readings: DataFrame, entity: str) -> DataFrame:
     )
 
 
+def yearly_schema(entity: str) -> str:
+    """Schema of the table the stream maintains."""
+    return f"{entity} string, year int, avgtemp double, maxtemp double, mintemp double"
+
+
 def start_yearly_stream(
     spark: SparkSession,
     source: str,
@@ -54,7 +59,7 @@ def start_yearly_stream(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{source.rstrip('/')}/*")
     )
-    table = KeyedTable(spark, table_folder, [entity, "year"])
+    table = KeyedTable(spark, table_folder, [entity, "year"], yearly_schema(entity))
     writer = (
         yearly_stats(readings, entity)
         .writeStream.outputMode("update")
