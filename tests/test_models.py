@@ -178,3 +178,20 @@ def test_name_variants_on_odd_spellings(spark):
     (r,) = name_variants(_readings(spark, rows)).collect()
     assert r.norm_name == "ålby" and r.spellings == 3 and r.readings == 3
     assert list(r.names) == sorted(["Ålby", "ÅLBY", "ÅlbY "])
+
+
+def test_forecast_beats_plain_climatology_on_held_out_years(spark):
+    rows = [r for r in _synthetic(seed=11) if r[2] != "single-year"]
+    train = [r for r in rows if r[0].year <= 1995]
+    test = pd.DataFrame([r for r in rows if r[0].year > 1995 and r[1] is not None],
+                        columns=["dt", "avg_temp", "city"])
+    fc = monthly_forecast(_readings(spark, train), horizon=5, base_years=10).toPandas()
+    merged = test.merge(fc, on=["city", "dt"])
+    assert len(merged) == len(test)
+    model_err = (merged["avg_temp"] - merged["forecast_temp"]).abs().mean()
+    tr = pd.DataFrame(train, columns=["dt", "avg_temp", "city"]).dropna()
+    tr["month"] = [d.month for d in tr["dt"]]
+    clim = tr.groupby(["city", "month"])["avg_temp"].mean().rename("clim").reset_index()
+    test["month"] = [d.month for d in test["dt"]]
+    naive_err = (test.merge(clim, on=["city", "month"]).eval("avg_temp - clim").abs().mean())
+    assert model_err < naive_err

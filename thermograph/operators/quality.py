@@ -158,3 +158,33 @@ def latest_readings(readings: DataFrame) -> DataFrame:
         "kept.avg_temp_uncertainty",
         "kept.loaded_at",
     )
+
+
+def station_gaps(readings: DataFrame, min_missing: int = 13) -> DataFrame:
+    """Runs of at least ``min_missing`` consecutive months without a temperature
+    inside each station's record (between its first and last month with one).
+
+    Months with a value are reduced to one row per station and month first,
+    then each is compared with the previous one; the window spans one
+    station, whose size the calendar bounds.
+    """
+    month_index = F.year("dt") * 12 + F.month("dt") - 1
+    months = (
+        readings.where(F.col("avg_temp").isNotNull())
+        .select(*STATION, month_index.alias("m"))
+        .distinct()
+    )
+    prev = Window.partitionBy(*STATION).orderBy("m")
+    gaps = months.withColumn("prev_m", F.lag("m").over(prev)).where(
+        F.col("m") - F.col("prev_m") - 1 >= min_missing
+    )
+
+    def to_date(idx):
+        return F.make_date((idx / 12).cast("int"), (idx % 12 + 1).cast("int"), F.lit(1))
+
+    return gaps.select(
+        *STATION,
+        to_date(F.col("prev_m") + 1).alias("gap_start"),
+        to_date(F.col("m") - 1).alias("gap_end"),
+        (F.col("m") - F.col("prev_m") - 1).cast("int").alias("missing_months"),
+    )

@@ -233,3 +233,21 @@ def city_climate_clusters(spark: SparkSession, root: str) -> DataFrame:
     from thermograph.operators.clusters import climate_clusters
 
     return climate_clusters(_city(spark, root), k=6)
+
+
+# --- further groupings -----------------------------------------------------------
+
+
+def city_country_century(spark: SparkSession, root: str) -> DataFrame:
+    """Century statistics per city within its country (same-named cities apart)."""
+    return period_stats(_city(spark, root), ["city", "country"], "century")
+
+
+def country_month_climatology(spark: SparkSession, root: str) -> DataFrame:
+    """Seasonal profile per country and calendar month, from country readings."""
+    return climate.month_climatology(_country(spark, root), "country")
+
+
+def station_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps of more than a year without a temperature inside each station's record."""
+    return quality.station_gaps(_city(spark, root), min_missing=13)
