@@ -131,7 +131,10 @@ def exact_median(readings: DataFrame, keys: list[str]) -> DataFrame:
 
     Readings are first counted per distinct value (a map-side combined
     aggregate), so the sort that finds the middle runs over distinct values,
-    not over every reading of a large group.  NaN sorts after every number.
+    not over every reading of a large group: a group's distinct values are
+    bounded by the measurement precision (0.001 degree over a range of a
+    hundred degrees gives at most 10^5), however many readings it holds.
+    NaN sorts after every number.
     """
     counts = (
         with_temperature(readings)
