@@ -6,5 +6,3 @@ year, century and whole record, plus a set of quality, trend and comparison
 reports over the same readings.  Every job is expressed with the DataFrame API
 so Catalyst plans it and the same code runs on a laptop or a cluster.
 """
-
-__all__ = ["schemas"]
