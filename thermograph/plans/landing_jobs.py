@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from thermograph.operators.ingest import (
+    accepted_readings,
     classify_lines,
     line_class_counts,
     parse_lines,
@@ -57,6 +58,25 @@ def malformed_line_counts(spark: SparkSession, root: str) -> DataFrame:
     return city.unionByName(country)
 
 
+def write_ingest(
+    lines: DataFrame,
+    layout,
+    readings_folder: str,
+    quarantine_folder: str,
+    mode: str = "append",
+) -> None:
+    """Write typed readings and the quarantine of rejected lines as Parquet.
+
+    The lines are classified once and kept for the two writes.
+    """
+    classified = classify_lines(lines, layout).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted_readings(classified, layout).write.mode(mode).parquet(readings_folder)
+        rejected_lines(classified).write.mode(mode).parquet(quarantine_folder)
+    finally:
+        classified.unpersist()
+
+
 def summary_partials(
     city_lines: DataFrame, country_lines: DataFrame, on_error: str = "fail"
 ) -> tuple[dict[str, DataFrame], DataFrame]:
