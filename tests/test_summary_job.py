@@ -84,3 +84,11 @@ def test_job_quarantines_on_request(spark, scratch, captured):
 def test_sink_rejects_unknown_mode(spark):
     with pytest.raises(ValueError):
         jdbc.write_tables({}, "jdbc:x", mode="upsert")
+
+
+def test_command_line_writes_a_report(spark, data_root, scratch):
+    from thermograph.__main__ import main
+
+    out = os.path.join(scratch, "cities_year")
+    main(["report", "cities_year", "--data", os.path.join(data_root, "sf0.001"), "--out", out])
+    assert spark.read.parquet(out).count() > 0
