@@ -1,6 +1,6 @@
 """Command line: run the summary job or one report.
 
-    spark-submit --py-files thermograph.zip -m thermograph summary \\
+    spark-submit --py-files thermograph.zip thermograph/__main__.py summary \\
         --city /landing/city --country /landing/country \\
         --url jdbc:postgresql://db/climate --driver org.postgresql.Driver \\
         [--mode overwrite] [--on-error reject --quarantine /quarantine]
