@@ -6,7 +6,7 @@ import os
 
 from thermograph.operators.ingest import classify_lines
 from thermograph.plans.current import CurrentReadings, merge_in_load_batches
-from thermograph.plans.incremental import load_cutoffs
+from thermograph.plans.incremental import load_cutoffs, load_horizon
 from thermograph.plans.landing_jobs import write_ingest
 from thermograph.plans.reports import latest_station_readings
 from thermograph.schemas import CITY_LAYOUT
@@ -19,7 +19,7 @@ def test_batches_equal_whole_table(spark, data_root, scratch):
     root = os.path.join(data_root, "odd")
     readings = read_city_readings(spark, root)
     current = CurrentReadings(spark, os.path.join(scratch, "current"), buckets=8)
-    cutoffs = load_cutoffs(readings, 3)
+    cutoffs = load_cutoffs(readings, 3) + [load_horizon(readings)]
     assert merge_in_load_batches(current, readings, cutoffs) == 3
     assert merge_in_load_batches(current, readings, cutoffs) == 0
     frames_equal(current.read().toPandas(), latest_station_readings(spark, root).toPandas())

@@ -65,3 +65,25 @@ def test_store_merges_equal_one_shot(spark, scratch, rows, cut):
     assert stored.keys() == direct.keys()
     for k in direct:
         assert abs(stored[k][0] - direct[k][0]) < 1e-9 and stored[k][1:] == direct[k][1:]
+
+
+def test_later_batches_still_merge_after_a_run(spark, scratch):
+    import datetime as dt
+
+    from thermograph.plans.incremental import load_horizon, merge_load_batches
+
+    # Made-up readings for the test, loaded on two days.
+    def rows(day, temp):
+        return spark.createDataFrame(
+            [(dt.date(2000, 1, 1), temp, "X", dt.datetime(2025, 1, day))],
+            "dt date, avg_temp double, city string, loaded_at timestamp",
+        )
+
+    empty = spark.createDataFrame([], "dt date, avg_temp double, country string, loaded_at timestamp")
+    store = SummaryStore(spark, os.path.join(scratch, "later"), buckets=4)
+    day1 = rows(1, 1.0)
+    assert merge_load_batches(store, day1, empty, [load_horizon(day1, empty)]) == 2
+    both = day1.unionByName(rows(2, 3.0))
+    assert merge_load_batches(store, both, empty, [load_horizon(both, empty)]) == 2
+    (r,) = store.tables()["cities_year"].collect()
+    assert (r.avgtemp, r.maxtemp, r.mintemp) == (2.0, 3.0, 1.0)

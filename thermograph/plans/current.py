@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermograph.operators.quality import STATION, latest_readings
+from thermograph.plans.incremental import batch_token, committed_cutoff
 from thermograph.sinks.bucketed import BucketedTable
 
 CURRENT_SCHEMA = (
@@ -44,15 +45,17 @@ class CurrentReadings:
 def merge_in_load_batches(
     current: CurrentReadings, readings: DataFrame, cutoffs: list[_dt.datetime]
 ) -> int:
-    """Merge readings batch by batch of ``loaded_at`` (see ``incremental``)."""
-    bounds = [None] + sorted(cutoffs) + [None]
+    """Merge readings batch by batch of ``loaded_at``, as ``merge_load_batches``
+    does: batch k is [cutoff[k-1], cutoff[k]), committed under cutoff[k], the
+    first starting at the last committed cutoff."""
     merged = 0
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("loaded_at") >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("loaded_at") < F.lit(hi))
-        token = "9999" if hi is None else hi.strftime("%Y-%m-%dT%H:%M:%S.%f")
-        merged += int(current.merge(readings.where(cond), token))
+    lower = committed_cutoff(current.table.last_token())
+    for upper in sorted(cutoffs):
+        if lower is not None and upper <= lower:
+            continue
+        cond = F.col("loaded_at") < F.lit(upper)
+        if lower is not None:
+            cond = cond & (F.col("loaded_at") >= F.lit(lower))
+        merged += int(current.merge(readings.where(cond), batch_token(upper)))
+        lower = upper
     return merged
