@@ -195,3 +195,21 @@ def test_forecast_beats_plain_climatology_on_held_out_years(spark):
     test["month"] = [d.month for d in test["dt"]]
     naive_err = (test.merge(clim, on=["city", "month"]).eval("avg_temp - clim").abs().mean())
     assert model_err < naive_err
+
+
+def test_backtest_scores_held_out_years_by_hand(spark):
+    from thermograph.operators.forecast import forecast_backtest
+
+    rows = [r for r in _synthetic(seed=13) if r[2] != "single-year"]
+    got = {r.city: r for r in forecast_backtest(_readings(spark, rows), holdout_years=4, base_years=10).collect()}
+    df = pd.DataFrame(rows, columns=["dt", "avg_temp", "city"]).dropna()
+    for city, g in df.groupby("city"):
+        last = max(d.year for d in g["dt"])
+        train = [r for r in rows if r[2] == city and r[0].year <= last - 4]
+        held = g[[d.year > last - 4 for d in g["dt"]]]
+        want = _forecast_by_hand(train, 4, 10)
+        errs = [abs(want[(city, d)] - t) for d, t in zip(held["dt"], held["avg_temp"]) if (city, d) in want]
+        assert got[city].readings == len(errs)
+        assert abs(got[city].mae - sum(errs) / len(errs)) < 1e-9
+    # With a real trend in the data, the trend term pays off on average.
+    assert sum(r.mae for r in got.values()) < sum(r.normal_mae for r in got.values())

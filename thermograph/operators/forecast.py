@@ -67,3 +67,31 @@ def monthly_forecast(
         "normal_temp",
         "trend_per_year",
     )
+
+
+def forecast_backtest(
+    readings: DataFrame, holdout_years: int = 5, base_years: int = 30, entity: str = "city"
+) -> DataFrame:
+    """Accuracy of the forecast on each place's last ``holdout_years`` years.
+
+    The model is fitted on the readings before the place's last
+    ``holdout_years`` years of data and forecasts those years; each held-out
+    reading is compared with its forecast and with the seasonal normal alone
+    (no trend).  One row per place with held-out readings: readings, mae,
+    bias (mean forecast minus actual) and normal_mae.
+    """
+    t = with_temperature(readings).where(~F.isnan("avg_temp"))
+    last = t.groupBy(entity).agg(F.max(year_of("dt")).alias("_last"))
+    tagged = t.join(last, entity).withColumn(
+        "_held", year_of("dt") > F.col("_last") - holdout_years
+    )
+    train = tagged.where(~F.col("_held")).drop("_held", "_last")
+    held = tagged.where(F.col("_held")).select(entity, "dt", "avg_temp")
+    fc = monthly_forecast(train, horizon=holdout_years, base_years=base_years, entity=entity)
+    scored = held.join(fc, [entity, "dt"])
+    return scored.groupBy(entity).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg(F.abs(F.col("forecast_temp") - F.col("avg_temp"))).alias("mae"),
+        F.avg(F.col("forecast_temp") - F.col("avg_temp")).alias("bias"),
+        F.avg(F.abs(F.col("normal_temp") - F.col("avg_temp"))).alias("normal_mae"),
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from thermograph.functions.periods import century_of
 from thermograph.operators import climate, quality
 from thermograph.operators.clusters import climate_clusters
-from thermograph.operators.forecast import monthly_forecast
+from thermograph.operators.forecast import forecast_backtest, monthly_forecast
 from thermograph.operators.ranking import top_k_with_ties
 from thermograph.operators.summaries import period_stats, summary_tables, union_summary
 from thermograph.sources import read_city_readings, read_country_readings
@@ -246,3 +246,8 @@ def country_month_climatology(spark: SparkSession, root: str) -> DataFrame:
 def station_gap_report(spark: SparkSession, root: str) -> DataFrame:
     """Gaps of more than a year without a temperature inside each station's record."""
     return quality.station_gaps(_city(spark, root), min_missing=13)
+
+
+def city_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast error per city on its last five years, against the seasonal normal."""
+    return forecast_backtest(_city(spark, root), holdout_years=5, base_years=30)
