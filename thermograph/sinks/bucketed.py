@@ -52,30 +52,41 @@ class BucketedTable:
         self.bucket_keys = list(bucket_keys or keys)
         self.schema = schema
         self.buckets = buckets
-        self._commits: list[tuple[int, str, list[int]]] | None = None
+        self._state: tuple[tuple[int, str] | None, dict[int, int]] | None = None
 
     # --- commit log ---------------------------------------------------------------
+    #
+    # The log grows by one row per batch, so it is never collected whole:
+    # Spark reduces it to the latest commit and, per bucket, the latest
+    # version that rewrote it (at most ``buckets`` rows).
 
-    def _load_commits(self) -> list[tuple[int, str, list[int]]]:
-        if self._commits is None:
+    def _load_state(self) -> tuple[tuple[int, str] | None, dict[int, int]]:
+        if self._state is None:
             try:
-                rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.folder}/_commits").collect()
+                log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.folder}/_commits")
+                last = log.orderBy(F.col("version").desc()).select("version", "token").first()
+                latest = (
+                    log.select("version", F.explode("buckets").alias("bucket"))
+                    .groupBy("bucket")
+                    .agg(F.max("version").alias("version"))
+                    .collect()
+                )
             except Exception as exc:  # nothing committed yet
                 if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                     raise
-                rows = []
-            self._commits = sorted((r.version, r.token, list(r.buckets)) for r in rows)
-        return self._commits
+                last, latest = None, []
+            self._state = (
+                None if last is None else (last.version, last.token),
+                {r.bucket: r.version for r in latest},
+            )
+        return self._state
 
     def last_token(self) -> str | None:
-        commits = self._load_commits()
-        return commits[-1][1] if commits else None
+        last = self._load_state()[0]
+        return None if last is None else last[1]
 
     def _bucket_paths(self, only: set[int] | None = None) -> list[str]:
-        latest: dict[int, int] = {}
-        for version, _, buckets in self._load_commits():
-            for b in buckets:
-                latest[b] = version
+        latest = self._load_state()[1]
         return [
             f"{self.folder}/v{v}/bucket={b}"
             for b, v in sorted(latest.items())
@@ -112,8 +123,8 @@ class BucketedTable:
             touched = sorted(
                 r[0] for r in batch.select(self.bucket_of().alias("b")).distinct().collect()
             )
-            commits = self._load_commits()
-            version = commits[-1][0] + 1 if commits else 1
+            last_commit, latest = self._load_state()
+            version = last_commit[0] + 1 if last_commit else 1
             if touched:
                 stored = self.read(set(touched))
                 merged = combine(stored, batch).withColumn("bucket", self.bucket_of())
@@ -129,5 +140,6 @@ class BucketedTable:
         self.spark.createDataFrame([(version, token, touched, now)], _COMMIT_SCHEMA).coalesce(1).write.mode(
             "append"
         ).parquet(f"{self.folder}/_commits")
-        commits.append((version, token, touched))
+        latest.update({b: version for b in touched})
+        self._state = ((version, token), latest)
         return True
