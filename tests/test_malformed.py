@@ -36,6 +36,18 @@ CASES = [
     ('2013-01-01,1.0,0.5,"Isles, Outer"', "accepted"),
     ("DT,AVG_TEMP,AVG_TEMP_UNCERTAINTY,COUNTRY", "header"),
     ("2013-01-01,,,Norland", "accepted"),
+    ("2012-2-29,1.0,0.5,Norland", "accepted"),
+    ("2013-02-29,1.0,0.5,Norland", "bad_date"),
+    ("1900-02-29,1.0,0.5,Norland", "bad_date"),
+    ("2000-02-29,1.0,0.5,Norland", "accepted"),
+    ("0999-01-01,1.0,0.5,Norland", "accepted"),
+    ("999-01-01,1.0,0.5,Norland", "bad_date"),
+    ("2013-001-01,1.0,0.5,Norland", "bad_date"),
+    (" 2013-01-01,1.0,0.5,Norland", "bad_date"),
+    ("2013-01-01,1.,0.5,Norland", "accepted"),
+    ("2013-01-01,.5,0.5,Norland", "bad_number"),
+    ("2013-01-01,Infinity,0.5,Norland", "bad_number"),
+    ("2013-01-01,nan,0.5,Norland", "bad_number"),
 ]
 
 
