@@ -26,7 +26,8 @@ def test_merges_touch_only_their_buckets(spark, scratch):
     assert table.apply(first, "001", _add)
     one = spark.createDataFrame([("key7", 5)], SCHEMA)
     assert table.apply(one, "002", _add)
-    written = [d for d in os.listdir(os.path.join(folder, "v2")) if d.startswith("bucket=")]
+    (v2,) = [d for d in os.listdir(folder) if d.startswith("v2-")]
+    written = [d for d in os.listdir(os.path.join(folder, v2)) if d.startswith("bucket=")]
     assert len(written) == 1
     assert _rows(table) == sorted([(f"key{i}", 6 if i == 7 else 1) for i in range(40)])
 
@@ -49,7 +50,7 @@ def test_uncommitted_version_is_invisible(spark, scratch):
     # A version folder written by a job that died before its commit row.
     spark.createDataFrame([("a", 100, 0)], "k string, v bigint, bucket int").write.partitionBy(
         "bucket"
-    ).parquet(os.path.join(folder, "v2"))
+    ).parquet(os.path.join(folder, "v2-crashed"))
     restarted = BucketedTable(spark, folder, ["k"], SCHEMA, buckets=4)
     assert _rows(restarted) == [("a", 1)]
     assert restarted.apply(spark.createDataFrame([("a", 1)], SCHEMA), "002", _add)

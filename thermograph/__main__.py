@@ -75,7 +75,7 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("name", help="report name, e.g. cities_year or city_year_anomaly")
     r.add_argument("--data", required=True, help="folder of the input tables")
     r.add_argument("--out", required=True, help="output folder")
-    r.add_argument("--write-mode", choices=("errorifexists", "overwrite", "append"), default="errorifexists")
+    r.add_argument("--write-mode", choices=("errorifexists", "append"), default="errorifexists")
     r.set_defaults(func=_report)
 
     args = parser.parse_args(argv)

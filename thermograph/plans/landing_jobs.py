@@ -63,12 +63,15 @@ def write_ingest(
     layout,
     readings_folder: str,
     quarantine_folder: str,
-    mode: str = "append",
+    mode: str = "errorifexists",
 ) -> None:
     """Write typed readings and the quarantine of rejected lines as Parquet.
 
-    The lines are classified once and kept for the two writes.
+    The lines are classified once and kept for the two writes.  ``mode`` is
+    ``errorifexists`` (default) or ``append``; existing data is never replaced.
     """
+    if mode not in ("errorifexists", "append"):
+        raise ValueError("mode must be 'errorifexists' or 'append'")
     classified = classify_lines(lines, layout).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         accepted_readings(classified, layout).write.mode(mode).parquet(readings_folder)

@@ -7,17 +7,18 @@ buckets it rewrote.  The current table is, for every bucket, the files of the
 latest committed version that rewrote it.
 
 * Cost per batch follows the keys the batch touches, not the table size.
-* A batch that dies before its commit row leaves an unreferenced folder that
-  a retry overwrites; readers never see it.  The commit row is the point of
+* Every attempt writes a fresh folder; a batch that dies before its commit
+  row leaves a folder nobody reads, and nothing is ever overwritten.  The commit row is the point of
   no return, so merges that add to stored values are applied exactly once.
 * A batch whose token is not newer than the last commit is skipped.
 
-Layout: ``<folder>/v<version>/bucket=<b>/*.parquet`` and ``<folder>/_commits``.
+Layout: ``<folder>/v<version>-<attempt>/bucket=<b>/*.parquet`` and ``<folder>/_commits``.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.IntegerType()),
         T.StructField("token", T.StringType()),
+        T.StructField("path", T.StringType()),
         T.StructField("buckets", T.ArrayType(T.IntegerType())),
         T.StructField("committed_at", T.TimestampType()),
     ]
@@ -52,7 +54,7 @@ class BucketedTable:
         self.bucket_keys = list(bucket_keys or keys)
         self.schema = schema
         self.buckets = buckets
-        self._state: tuple[tuple[int, str] | None, dict[int, int]] | None = None
+        self._state: tuple[tuple[int, str] | None, dict[int, str]] | None = None
 
     # --- commit log ---------------------------------------------------------------
     #
@@ -60,15 +62,15 @@ class BucketedTable:
     # Spark reduces it to the latest commit and, per bucket, the latest
     # version that rewrote it (at most ``buckets`` rows).
 
-    def _load_state(self) -> tuple[tuple[int, str] | None, dict[int, int]]:
+    def _load_state(self) -> tuple[tuple[int, str] | None, dict[int, str]]:
         if self._state is None:
             try:
                 log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.folder}/_commits")
                 last = log.orderBy(F.col("version").desc()).select("version", "token").first()
                 latest = (
-                    log.select("version", F.explode("buckets").alias("bucket"))
+                    log.select("version", "path", F.explode("buckets").alias("bucket"))
                     .groupBy("bucket")
-                    .agg(F.max("version").alias("version"))
+                    .agg(F.max_by("path", "version").alias("path"))
                     .collect()
                 )
             except Exception as exc:  # nothing committed yet
@@ -77,7 +79,7 @@ class BucketedTable:
                 last, latest = None, []
             self._state = (
                 None if last is None else (last.version, last.token),
-                {r.bucket: r.version for r in latest},
+                {r.bucket: r.path for r in latest},
             )
         return self._state
 
@@ -87,11 +89,7 @@ class BucketedTable:
 
     def _bucket_paths(self, only: set[int] | None = None) -> list[str]:
         latest = self._load_state()[1]
-        return [
-            f"{self.folder}/v{v}/bucket={b}"
-            for b, v in sorted(latest.items())
-            if only is None or b in only
-        ]
+        return [f"{p}/bucket={b}" for b, p in sorted(latest.items()) if only is None or b in only]
 
     # --- reading ------------------------------------------------------------------------
 
@@ -125,21 +123,23 @@ class BucketedTable:
             )
             last_commit, latest = self._load_state()
             version = last_commit[0] + 1 if last_commit else 1
+            # A fresh folder per attempt: a retry never overwrites anything.
+            path = f"{self.folder}/v{version}-{uuid.uuid4().hex[:12]}"
             if touched:
                 stored = self.read(set(touched))
                 merged = combine(stored, batch).withColumn("bucket", self.bucket_of())
                 (
                     merged.repartition("bucket")
-                    .write.mode("overwrite")
+                    .write.mode("errorifexists")
                     .partitionBy("bucket")
-                    .parquet(f"{self.folder}/v{version}")
+                    .parquet(path)
                 )
         finally:
             batch.unpersist()
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        self.spark.createDataFrame([(version, token, touched, now)], _COMMIT_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(f"{self.folder}/_commits")
-        latest.update({b: version for b in touched})
+        self.spark.createDataFrame([(version, token, path, touched, now)], _COMMIT_SCHEMA).coalesce(
+            1
+        ).write.mode("append").parquet(f"{self.folder}/_commits")
+        latest.update({b: path for b in touched})
         self._state = ((version, token), latest)
         return True
