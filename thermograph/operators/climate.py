@@ -175,13 +175,14 @@ def _nan_back(c, has_nan):
 
 
 def approx_quantiles(
-    readings: DataFrame, keys: list[str], probs: list[float], accuracy: int = 10000
+    readings: DataFrame, keys: list[str], probs: list[float], accuracy: int = 1000
 ) -> DataFrame:
     """Approximate quantiles per key from a mergeable sketch.
 
     ``percentile_approx`` keeps a bounded summary per group and merges the
     summaries of partitions, so memory does not grow with group size.  Its
-    rank error is at most n / ``accuracy`` (0.01% by default).
+    rank error is at most n / ``accuracy``: 0.1% by default, ten times inside
+    a 1% requirement, with a sketch small enough for millions of groups.
     """
     t = with_temperature(readings)
     agg = t.groupBy(*keys).agg(
@@ -192,13 +193,13 @@ def approx_quantiles(
     return agg
 
 
-def approx_median(readings: DataFrame, keys: list[str], accuracy: int = 10000) -> DataFrame:
+def approx_median(readings: DataFrame, keys: list[str], accuracy: int = 1000) -> DataFrame:
     """Approximate median per key within 1/``accuracy`` of n ranks, with exact count."""
     q = approx_quantiles(readings, keys, [0.5], accuracy)
     return q.select(*keys, _nan_back(F.col("q")[0], F.col("has_nan")).alias("median_temp"), "readings")
 
 
-def approx_percentiles(readings: DataFrame, keys: list[str], accuracy: int = 10000) -> DataFrame:
+def approx_percentiles(readings: DataFrame, keys: list[str], accuracy: int = 1000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile per key, with exact count."""
     q = approx_quantiles(readings, keys, [0.1, 0.5, 0.9], accuracy)
     return q.select(

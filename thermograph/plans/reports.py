@@ -184,7 +184,7 @@ def city_century_median(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_city_century_median(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate median per city name and century (rank error <= 0.01% of n)."""
+    """Approximate median per city name and century (rank error <= 0.1% of n)."""
     city = _city(spark, root)
     return climate.approx_median(city.withColumn("century", century_of("dt")), ["city", "century"])
 
