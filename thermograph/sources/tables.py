@@ -38,10 +38,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     small one held in a single file or row group would otherwise be parsed
     by one task while the other cores idle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): leave as is
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def read_city_lines(spark: SparkSession, root: str) -> DataFrame:
