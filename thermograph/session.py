@@ -35,8 +35,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     session without a shared folder is an error, because a machine-local
     folder would not survive the loss of an executor.
     """
-    sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
+    try:
+        sc = spark.sparkContext
+    except Exception:  # sessions without a local context (Spark Connect)
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job") from None
+    root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
