@@ -9,7 +9,6 @@ import random
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from thermograph.operators.clusters import climate_clusters
 from thermograph.operators.forecast import monthly_forecast
