@@ -92,3 +92,12 @@ def test_command_line_writes_a_report(spark, data_root, scratch):
     out = os.path.join(scratch, "cities_year")
     main(["report", "cities_year", "--data", os.path.join(data_root, "sf0.001"), "--out", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_views_answer_sql(spark, data_root):
+    from thermograph.plans.views import register_views
+
+    names = register_views(spark, os.path.join(data_root, "sf0.001"), prefix="t_")
+    assert "t_cities_year" in names and "t_city_readings" in names
+    n = spark.sql("SELECT count(*) FROM t_cities_year WHERE mintemp <= avgtemp AND avgtemp <= maxtemp").first()[0]
+    assert n == spark.table("t_cities_year").count() > 0
