@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermograph.functions.periods import century_of, month_of, year_of
+from thermograph.operators.quality import STATION, join_on_station
 from thermograph.operators.ranking import top_k_with_ties
 from thermograph.operators.summaries import period_stats, with_temperature, yearly_partials
 
-STATION = ["city", "country", "latitude", "longitude"]
 
 
 def month_climatology(readings: DataFrame, entity: str = "city") -> DataFrame:
@@ -238,13 +238,16 @@ def anomalous_readings(readings: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Readings more than ``sigmas`` population standard deviations from their
     station's mean for the same calendar month.
 
-    One window per station and calendar month; its size is bounded by the
-    number of years in the record.
+    The mean and deviation per station and calendar month are an ordinary
+    aggregate (partial per partition, so even a station holding a large share
+    of the rows is reduced before the shuffle); they are joined back to the
+    rows, where the adaptive planner broadcasts them when small or splits a
+    hot key.
     """
-    w = Window.partitionBy(*STATION, month_of("dt"))
     t = F.col("avg_temp")
-    stats = readings.withColumn("month_mean", F.avg(t).over(w)).withColumn(
-        "month_std", F.stddev_pop(t).over(w)
+    with_month = readings.withColumn("_month", month_of("dt"))
+    stats = with_month.groupBy(*STATION, "_month").agg(
+        F.avg(t).alias("month_mean"), F.stddev_pop(t).alias("month_std")
     )
     mean, std = F.col("month_mean"), F.col("month_std")
     flagged = (
@@ -255,14 +258,18 @@ def anomalous_readings(readings: DataFrame, sigmas: float = 3.0) -> DataFrame:
         & (std > 0)
         & (F.abs(t - mean) > F.lit(sigmas) * std)
     )
-    return stats.where(flagged).select(
-        *STATION,
-        "dt",
-        "avg_temp",
-        "loaded_at",
-        "month_mean",
-        "month_std",
-        ((t - mean) / std).alias("zscore"),
+    return (
+        join_on_station(with_month.where(t.isNotNull()), stats, ["_month"])
+        .where(flagged)
+        .select(
+            *STATION,
+            "dt",
+            "avg_temp",
+            "loaded_at",
+            "month_mean",
+            "month_std",
+            ((t - mean) / std).alias("zscore"),
+        )
     )
 
 

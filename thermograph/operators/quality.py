@@ -120,21 +120,38 @@ def late_readings(readings: DataFrame) -> DataFrame:
     """Rows loaded after a newer month of the same station, with that newest month.
 
     ``newest_dt_before`` is the latest ``dt`` among the station's rows loaded
-    strictly earlier; a row is late when that is after its own ``dt``.  The
-    window spans one station, whose size is bounded by the calendar.
+    strictly earlier; a row is late when that is after its own ``dt``.  Rows
+    are first reduced to the latest month per station and load instant (a
+    partial aggregate, so repeated deliveries collapse before any shuffle);
+    the running maximum runs over those load instants, and the result joins
+    back to the rows, where the adaptive planner splits a hot key.
     """
+    per_load = readings.groupBy(*STATION, "loaded_at").agg(F.max("dt").alias("_max_dt"))
     earlier = (
         Window.partitionBy(*STATION)
-        .orderBy(F.unix_micros("loaded_at"))
-        .rangeBetween(Window.unboundedPreceding, -1)
+        .orderBy("loaded_at")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    newest = per_load.select(
+        *STATION, "loaded_at", F.max("_max_dt").over(earlier).alias("newest_dt_before")
     )
     return (
-        readings.withColumn("newest_dt_before", F.max("dt").over(earlier))
+        join_on_station(readings, newest, ["loaded_at"])
         .where(F.col("newest_dt_before") > F.col("dt"))
         .select(*READING_CONTENT, "loaded_at", "newest_dt_before")
     )
 
 
+def join_on_station(rows: DataFrame, per_key: DataFrame, extra: list[str]) -> DataFrame:
+    """Join per-station values back to rows; NULL country matches NULL country."""
+    keys = STATION + extra
+    right = per_key.select(
+        *[F.col(c).alias(f"_k_{c}") for c in keys], *[c for c in per_key.columns if c not in keys]
+    )
+    cond = [rows[c].eqNullSafe(right[f"_k_{c}"]) for c in keys]
+    return rows.join(right, cond).drop(*[f"_k_{c}" for c in keys])
+
+
 def latest_readings(readings: DataFrame) -> DataFrame:
     """One row per station and month: the latest delivery.
 
