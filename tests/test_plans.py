@@ -44,3 +44,23 @@ def test_full_job_scans_each_input_once(spark, folder):
     # Two inputs, three grains each: the yearly exchange of each input is
     # computed once and reused by the two coarser grains.
     assert plan.count("ReusedExchange") >= 4
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "late_loaded_readings",
+        "anomalous_city_readings",
+        "city_vs_country_year",
+        "country_input_agreement",
+        "country_century_change",
+        "orphan_city_countries",
+        "city_temperature_forecast",
+    ],
+)
+def test_joins_are_equi_joins(spark, folder, job):
+    df = getattr(reports, job)(spark, folder)
+    df.collect()
+    plan = _plan(df)
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert any(j in plan for j in ("SortMergeJoin", "BroadcastHashJoin", "ShuffledHashJoin"))
