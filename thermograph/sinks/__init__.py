@@ -1,5 +1,8 @@
-"""Writers for the summary tables."""
+"""Writers: the JDBC sink for the summary tables, and two Parquet tables that
+batches update exactly once without overwriting files."""
 
+from thermograph.sinks.bucketed import BucketedTable
+from thermograph.sinks.committed import CommittedAppends
 from thermograph.sinks.jdbc import read_tables, write_tables
 
-__all__ = ["read_tables", "write_tables"]
+__all__ = ["BucketedTable", "CommittedAppends", "read_tables", "write_tables"]
