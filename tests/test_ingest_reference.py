@@ -94,3 +94,110 @@ def test_line_counts_add_up(spark, folder):
         assert counts[counts["input"] == kind]["lines"].sum() == total
     accepted = counts[(counts["input"] == "city") & (counts["class"] == "accepted")]["lines"].sum()
     assert accepted == landing_jobs.ingest_city_lines(spark, folder).count()
+
+
+def _mean(s):
+    # NaN makes the mean NaN.
+    return float(s.to_numpy().mean())
+
+
+def _max(s):
+    # NaN is larger than every number.
+    v = s.to_numpy()
+    return float("nan") if (v != v).any() else float(v.max())
+
+
+def _min(s):
+    v = s.to_numpy()
+    nums = v[v == v]
+    return float(nums.min()) if len(nums) else float("nan")
+
+
+def test_line_counts_match_plain_rules(spark, folder):
+    want = {}
+    for kind, width in (("city", 7), ("country", 4)):
+        for f, _, c, _ in _expected(f"{folder}/{kind}_lines.parquet", width):
+            want[(kind, f, c)] = want.get((kind, f, c), 0) + 1
+    got = {
+        (r.input, r.file_name, r["class"]): r.lines
+        for r in landing_jobs.malformed_line_counts(spark, folder).collect()
+    }
+    assert got == want
+
+
+def test_summary_tables_from_lines_match_plain_rules(spark, folder):
+    import pandas as pd
+
+    from helpers import frames_equal
+
+    parts = []
+    for kind, width, tables in (
+        ("city", 7, ("cities_year", "cities_century", "cities_whole_period")),
+        ("country", 4, ("countries_year", "countries_century", "countries_whole_period")),
+    ):
+        rows = [
+            (parsed[1][3], parsed[0].year, float(parsed[1][1]))
+            for _, _, c, parsed in _expected(f"{folder}/{kind}_lines.parquet", width)
+            if c == "accepted" and parsed[1][1] != ""
+        ]
+        df = pd.DataFrame(rows, columns=["name", "year", "t"])
+        df["century"] = df["year"] // 100 + 1
+        for table, period in zip(tables, ("year", "century", None)):
+            keys = ["name"] + ([period] if period else [])
+            g = df.groupby(keys)["t"].agg([_mean, _max, _min]).reset_index()
+            g["period"] = g[period] if period else None
+            g["table_name"] = table
+            parts.append(
+                g.rename(columns={"_mean": "avgtemp", "_max": "maxtemp", "_min": "mintemp"})[
+                    ["table_name", "name", "period", "avgtemp", "maxtemp", "mintemp"]
+                ]
+            )
+    want = pd.concat(parts, ignore_index=True)
+    want["period"] = want["period"].astype("float")
+    got = landing_jobs.temperature_summary_tables(spark, folder).toPandas()
+    got["period"] = got["period"].astype("float")
+    frames_equal(got, want)
+
+
+def test_step_queries_match_plain_rules(spark, folder):
+    from thermograph.plans import steps
+
+    expected = {}
+    for kind, width in (("city", 7), ("country", 4)):
+        expected[kind] = _expected(f"{folder}/{kind}_lines.parquet", width)
+    want_bad = sorted(
+        (kind, f, n, c)
+        for kind, rows in expected.items()
+        for f, n, c, _ in rows
+        if c in ("short_row", "bad_date", "bad_number")
+    )
+    got_bad = sorted(
+        (r.input, r.file_name, r.line_no, r.reason)
+        for r in steps.malformed_readings(spark, folder).collect()
+    )
+    assert got_bad == want_bad
+
+    want_measures = {
+        (f, n): (None if p[1][1] == "" else float(p[1][1]))
+        for f, n, c, p in expected["city"]
+        if c == "accepted"
+    }
+    got_measures = {
+        (r.file_name, r.line_no): r.avg_temp
+        for r in steps.empty_to_null_measures(spark, folder).collect()
+    }
+    assert got_measures.keys() == want_measures.keys()
+    for k, v in want_measures.items():
+        g = got_measures[k]
+        assert (g is None and v is None) or g == v or (g != g and v != v)
+
+    dates = {
+        (r.file_name, r.line_no): r.dt for r in steps.parse_reading_dates(spark, folder).collect()
+    }
+    for f, n, c, p in expected["city"]:
+        if c == "header":
+            assert (f, n) not in dates
+        elif c in ("accepted", "bad_number"):
+            assert dates[(f, n)] is not None
+        elif c == "bad_date":
+            assert dates[(f, n)] is None
