@@ -212,3 +212,20 @@ def test_backtest_scores_held_out_years_by_hand(spark):
         assert abs(got[city].mae - sum(errs) / len(errs)) < 1e-9
     # With a real trend in the data, the trend term pays off on average.
     assert sum(r.mae for r in got.values()) < sum(r.normal_mae for r in got.values())
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_forecast_on_real_readings_matches_hand_computation(spark, data_root, sf):
+    from thermograph.plans.reports import city_temperature_forecast
+
+    folder = os.path.join(data_root, sf)
+    df = pd.read_parquet(f"{folder}/city_readings.parquet", columns=["dt", "avg_temp", "city"])
+    rows = [
+        (d, None if t is None or t != t else float(t), c)
+        for d, t, c in df.itertuples(index=False)
+    ]
+    want = _forecast_by_hand(rows, 5, 30)
+    got = {(r.city, r.dt): r.forecast_temp for r in city_temperature_forecast(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert abs(got[k] - want[k]) < 1e-6, k

@@ -40,9 +40,12 @@ def city_trends(readings: DataFrame, entity: str = "city") -> DataFrame:
 def monthly_forecast(
     readings: DataFrame, horizon: int = 5, base_years: int = 30, entity: str = "city"
 ) -> DataFrame:
-    """Forecast rows: place, dt (first of month), forecast_temp, normal_temp, trend_per_year."""
-    trends = city_trends(readings, entity)
+    """Forecast rows: place, dt (first of month), forecast_temp, normal_temp, trend_per_year.
+
+    NaN readings count as missing, like NULLs, in both parts of the model.
+    """
     t = with_temperature(readings).where(~F.isnan("avg_temp"))
+    trends = city_trends(t, entity)
     base = (
         t.select(entity, year_of("dt").alias("year"), month_of("dt").alias("month"), "avg_temp")
         .join(trends, entity)
