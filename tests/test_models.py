@@ -229,3 +229,21 @@ def test_forecast_on_real_readings_matches_hand_computation(spark, data_root, sf
     assert got.keys() == want.keys()
     for k in want:
         assert abs(got[k] - want[k]) < 1e-6, k
+
+
+def test_real_cities_sit_in_their_nearest_cluster(spark, data_root):
+    import numpy as np
+
+    from thermograph.operators.clusters import fit_climate_clusters
+    from thermograph.sources import read_city_readings
+
+    readings = read_city_readings(spark, os.path.join(data_root, "sf0.01"))
+    assigned, centres = fit_climate_clusters(readings, k=6)
+    centres = np.array(centres)
+    rows = assigned.collect()
+    assert len(rows) == readings.where("avg_temp IS NOT NULL AND NOT isnan(avg_temp)").select("city").distinct().count()
+    for r in rows:
+        profile = np.array([r[f"m{m}"] for m in range(1, 13)])
+        dist = ((centres - profile) ** 2).sum(axis=1)
+        assert dist[r.cluster] <= dist.min() + 1e-9, r.city
+        assert abs(r.mean_temp - profile.mean()) < 1e-9

@@ -44,15 +44,23 @@ def seasonal_profiles(readings: DataFrame, entity: str = "city") -> DataFrame:
     )
 
 
-def climate_clusters(
+def fit_climate_clusters(
     readings: DataFrame, k: int = 6, seed: int = 7, entity: str = "city"
-) -> DataFrame:
-    """Place, cluster (0..k-1), mean_temp and seasonal_range of its profile."""
+) -> tuple[DataFrame, list[list[float]]]:
+    """Cluster assignments (with the twelve-month profiles) and the k centres."""
     profiles = seasonal_profiles(readings, entity)
     features = VectorAssembler(inputCols=[f"m{m}" for m in MONTHS], outputCol="features").transform(
         profiles
     )
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
-    return model.transform(features).select(
-        entity, F.col("cluster").cast("int").alias("cluster"), "mean_temp", "seasonal_range"
-    )
+    centres = [[float(x) for x in c] for c in model.clusterCenters()]
+    assigned = model.transform(features).drop("features")
+    return assigned.withColumn("cluster", F.col("cluster").cast("int")), centres
+
+
+def climate_clusters(
+    readings: DataFrame, k: int = 6, seed: int = 7, entity: str = "city"
+) -> DataFrame:
+    """Place, cluster (0..k-1), mean_temp and seasonal_range of its profile."""
+    assigned, _ = fit_climate_clusters(readings, k, seed, entity)
+    return assigned.select(entity, "cluster", "mean_temp", "seasonal_range")
