@@ -87,3 +87,35 @@ def test_later_batches_still_merge_after_a_run(spark, scratch):
     assert merge_load_batches(store, both, empty, [load_horizon(both, empty)]) == 2
     (r,) = store.tables()["cities_year"].collect()
     assert (r.avgtemp, r.maxtemp, r.mintemp) == (2.0, 3.0, 1.0)
+
+
+def _median_by_hand(values):
+    nums = sorted(v for v in values if v == v)
+    ordered = nums + [v for v in values if v != v]  # NaN after every number
+    n = len(ordered)
+    lo, hi = ordered[(n + 1) // 2 - 1], ordered[n // 2]
+    return (lo + hi) / 2
+
+
+# Made-up temperatures for the test: edges of one-degree bins, negatives,
+# repeats, infinities and NaN.
+temps = st.one_of(
+    st.sampled_from([-1.0, -0.5, 0.0, 0.999, 1.0, 2.5, float("inf"), float("-inf"), float("nan")]),
+    st.integers(-40, 40).map(lambda i: i / 4),
+)
+
+
+@SETTINGS
+@given(groups=st.lists(st.lists(temps, min_size=1, max_size=30), min_size=1, max_size=4))
+def test_exact_median_matches_plain_median(spark, groups):
+    from thermograph.operators.climate import exact_median
+
+    rows = [(g, t) for g, values in enumerate(groups) for t in values]
+    df = spark.createDataFrame(rows, "g int, avg_temp double")
+    got = {r.g: (r.median_temp, r.readings) for r in exact_median(df, ["g"]).collect()}
+    assert set(got) == set(range(len(groups)))
+    for g, values in enumerate(groups):
+        want = _median_by_hand(values)
+        m, n = got[g]
+        assert n == len(values)
+        assert (m != m and want != want) or m == want, (values, m, want)

@@ -127,32 +127,67 @@ def warming_trend(readings: DataFrame, entity: str) -> DataFrame:
     )
 
 
+_BIG = 9.0e18
+
+
+def _value_bin(c: str):
+    """Order-preserving integer bin of a double: floor for ordinary values,
+    extremes for infinities and huge values, and a bin above all for NaN."""
+    v = F.col(c)
+    return (
+        F.when(F.isnan(v), F.lit(9223372036854775807))
+        .when(v >= _BIG, F.lit(9223372036854775806))
+        .when(v <= -_BIG, F.lit(-9223372036854775808))
+        .otherwise(F.floor(v))
+    )
+
+
 def exact_median(readings: DataFrame, keys: list[str]) -> DataFrame:
     """Exact median of the non-null temperatures per key, with their count.
 
-    Readings are first counted per distinct value (a map-side combined
-    aggregate), so the sort that finds the middle runs over distinct values,
-    not over every reading of a large group: a group's distinct values are
-    bounded by the measurement precision (0.001 degree over a range of a
-    hundred degrees gives at most 10^5), however many readings it holds.
-    NaN sorts after every number.
+    Three small steps instead of one sort of a whole group:
+
+    1. readings are counted per distinct value (a map-side combined
+       aggregate, so repeats and copies collapse);
+    2. those counts are totalled per one-degree bin, and a window over a
+       group's bins (about a hundred) finds the at most two bins that hold
+       the middle ranks;
+    3. only the values of those bins are sorted, with the ranks of the bins
+       before them added.
+
+    The largest sort is thus the distinct values of one bin of one group.
+    NaN sorts after every number; the median of an even count is the mean of
+    the two middle values.
     """
     counts = (
         with_temperature(readings)
         .groupBy(*keys, "avg_temp")
         .agg(F.count(F.lit(1)).alias("cnt"))
+        .withColumn("bin", _value_bin("avg_temp"))
     )
-    upto = Window.partitionBy(*keys).orderBy("avg_temp").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    whole = Window.partitionBy(*keys)
-    ranked = (
-        counts.withColumn("cum", F.sum("cnt").over(upto))
-        .withColumn("n", F.sum("cnt").over(whole))
+    before = Window.partitionBy(*keys).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    bins = (
+        counts.groupBy(*keys, "bin")
+        .agg(F.sum("cnt").alias("bin_n"))
+        .withColumn("before", F.coalesce(F.sum("bin_n").over(before), F.lit(0)))
+        .withColumn("n", F.sum("bin_n").over(Window.partitionBy(*keys)))
         .withColumn("lo_k", F.floor((F.col("n") + 1) / 2))
         .withColumn("hi_k", F.floor(F.col("n") / 2) + 1)
     )
 
+    def holds(k: str):
+        return (F.col("before") < F.col(k)) & (F.col(k) <= F.col("before") + F.col("bin_n"))
+
+    targets = bins.where(holds("lo_k") | holds("hi_k")).select(
+        *keys, "bin", "before", "n", "lo_k", "hi_k"
+    )
+    upto = Window.partitionBy(*keys, "bin").orderBy("avg_temp").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranked = counts.join(targets, [*keys, "bin"]).withColumn(
+        "cum", F.col("before") + F.sum("cnt").over(upto)
+    )
+
     def value_at(k: str):
         hit = (F.col("cum") - F.col("cnt") < F.col(k)) & (F.col(k) <= F.col("cum"))
         return F.max(F.when(hit, F.col("avg_temp")))
