@@ -101,3 +101,23 @@ def test_views_answer_sql(spark, data_root):
     assert "t_cities_year" in names and "t_city_readings" in names
     n = spark.sql("SELECT count(*) FROM t_cities_year WHERE mintemp <= avgtemp AND avgtemp <= maxtemp").first()[0]
     assert n == spark.table("t_cities_year").count() > 0
+
+
+def test_command_line_summary_takes_credentials_from_environment(spark, scratch, captured, monkeypatch):
+    from thermograph.__main__ import main
+
+    _land(scratch)
+    # Made-up credentials for the test.
+    monkeypatch.setenv("THERMOGRAPH_DB_USER", "reader")
+    monkeypatch.setenv("THERMOGRAPH_DB_PASSWORD", "not-a-real-password")
+    main([
+        "summary", "--city", os.path.join(scratch, "city"), "--country", os.path.join(scratch, "country"),
+        "--url", "jdbc:example://db", "--driver", "org.example.Driver", "--mode", "overwrite",
+    ])
+    ((url, props, mode, tables),) = captured
+    assert url == "jdbc:example://db" and mode == "overwrite"
+    assert props == {"driver": "org.example.Driver", "user": "reader", "password": "not-a-real-password"}
+    assert sorted(tables) == sorted(
+        ["cities_year", "cities_century", "cities_whole_period",
+         "countries_year", "countries_century", "countries_whole_period"]
+    )
