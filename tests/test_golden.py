@@ -138,3 +138,13 @@ def test_century_boundaries(spark):
     df = spark.createDataFrame([("1899-12-01",), ("1900-01-01",), ("1999-12-01",), ("2000-01-01",)], "d string")
     got = [r[0] for r in df.select(century_of(F.to_date("d"))).collect()]
     assert got == [19, 20, 20, 21]
+
+
+def test_union_has_the_declared_schema(spark):
+    from thermograph.schemas import SUMMARY_UNION
+
+    city = lines_frame(spark, {"city.csv": CITY_CSV})
+    country = lines_frame(spark, {"country.csv": COUNTRY_CSV})
+    df = union_summary(tables_from_partials(summary_partials(city, country, "fail")[0]))
+    got = [(f.name, f.dataType) for f in df.schema.fields]
+    assert got == [(f.name, f.dataType) for f in SUMMARY_UNION.fields]
