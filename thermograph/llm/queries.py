@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermograph.llm import packing, pages, secrets, syncmers, token_files
+from thermograph.llm import near_duplicates, packing, pages, secrets, syncmers, token_files
 from thermograph.llm.shared import stored
 from thermograph.session import work_folder
 
@@ -66,3 +66,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     rows = _table(spark, folder, "pages")
     texts = pages.extract(rows, pages.learn_weights(rows))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents by shingles of two words, and the one kept of each."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"), words=2)

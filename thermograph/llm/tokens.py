@@ -1,9 +1,10 @@
 """Fast exact encoding of many texts with a ``tokenizers`` vocabulary file.
 
 Both supported pre-tokenisers (byte-level, and words with white space
-dropped) always end a word before a space that a non-space character follows.
-A text is therefore cut at those spaces, every distinct piece is encoded once
-by the library, and the ids are put together in order.
+dropped) always end a word before a space that a non-space character follows,
+and between a letter and a full stop or comma. A text is therefore cut there,
+every distinct piece is encoded once by the library, and the ids are put
+together in order.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import functools
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +38,18 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.vocabulary_size = self.tokenizer.get_vocab_size()
         self.remembered = remembered
-        self._forget()
-
-    def _forget(self) -> None:
         self.slots: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
-        self.starts = np.zeros(0, np.int64)
-        self.counts = np.zeros(0, np.int64)
+        self.starts, self.counts, self.uses = (np.zeros(0, np.int64) for _ in range(3))
+
+    def _forget(self) -> None:
+        """Keep the half of the word pieces that the most slices used, unless they are very long."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[: self.remembered // 2])
+        kept = kept[self.counts[kept] <= 32]
+        words, counts = list(self.slots), self.counts[kept]
+        self.slots = {words[k]: i for i, k in enumerate(kept.tolist())}
+        self.ids = self.ids[_runs(self.starts[kept], counts)]
+        self.starts, self.counts, self.uses = np.cumsum(counts) - counts, counts, self.uses[kept] // 2
 
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Yield (first row, ids, bounds): row ``first + i`` has ``ids[bounds[i]:bounds[i + 1]]``.
@@ -62,14 +69,16 @@ class TextEncoder:
         if pc.any(pc.match_substring_regex(texts, _UNEVEN)).as_py():
             pieces = pa.array([_CUT.split(t) for t in texts.to_pylist()], pa.large_list(pa.large_string()))
         else:
-            pieces = pc.split_pattern(pc.replace_substring(texts, " ", "\x01 "), "\x01")
+            marked = pc.replace_substring(texts, " ", "\x01 ")
+            marked = pc.replace_substring_regex(marked, r"(\pL)([.,])", "\\1\x01\\2")
+            marked = pc.replace_substring_regex(marked, r"([.,])\n(\pL)", "\\1\x01\n\x01\\2")
+            pieces = pc.split_pattern(marked, "\x01")
         cuts = pieces.offsets.to_numpy()
         coded = pieces.flatten().dictionary_encode()
         slots = self._slots(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
         counts = self.counts[slots]
         ends = np.concatenate([[0], np.cumsum(counts)])
-        shift = np.repeat(self.starts[slots] - ends[:-1], counts)
-        ids = self.ids[shift + np.arange(len(shift))]
+        ids = self.ids[_runs(self.starts[slots], counts)]
         bounds = ends[cuts - cuts[0]]
         if len(self.slots) > self.remembered or len(self.ids) > 8 * self.remembered:
             self._forget()
@@ -80,13 +89,22 @@ class TextEncoder:
         if new:
             encoded = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
             counts = np.fromiter(map(len, encoded), np.int64, len(new))
-            flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(counts.sum()))
+            flat = np.fromiter(chain.from_iterable(encoded), np.uint32, int(counts.sum()))
             known = len(self.slots)
             self.slots.update(zip(new, range(known, known + len(new))))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
             self.counts = np.concatenate([self.counts, counts])
+            self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
             self.ids = np.concatenate([self.ids, flat])
-        return np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
+        slots = np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
+        self.uses[slots] += 1
+        return slots
+
+
+def _runs(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers ``start, start + 1, ...`` of every run, one run after the other."""
+    shift = np.repeat(starts - (np.cumsum(counts) - counts), counts)
+    return shift + np.arange(len(shift))
 
 
 @functools.cache
