@@ -7,11 +7,13 @@ hashes find them; the union of two sketches estimates their similarity, and the
 full sets decide.
 
 * Documents with equal sets form one class and are represented by their first.
-* Two sketches that share at least half their hashes also share one of the
-  rarer half. Only those hashes get lists, so common phrases don't.
-* A list links its documents to its first one. Where that leaves a list in
-  several components, all documents outside its largest component are compared
-  with the whole list. Links inside a component change nothing and are skipped.
+* Two sketches that share most of their hashes also share some of their rarest.
+  Only those get lists, so common phrases don't.
+* Each list compares its documents with one of them, chosen by its own hash, so
+  a large group, which shares many lists, is compared with many of its members.
+* Where that leaves a list in several components, its documents are joined once
+  more, by the rarest shingles of their full sets. Links inside a component
+  change nothing and are skipped.
 """
 
 from __future__ import annotations
@@ -106,25 +108,43 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
     return rows.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, sketch array<long>")
 
 
-def _sets(docs: DataFrame, words: int) -> DataFrame:
+def _sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """``node`` and its full ``set`` for the documents named in ``nodes``."""
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_set(text.as_py(), words).tobytes() for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], names=["node", "set"])
+            found = pa.array([shingle_set(t.as_py(), words).view(np.int64) for t in batch.column("text")], kind)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], names=["node", "set"])
+
+    kind = pa.list_(pa.int64())
+    wanted = docs.join(nodes.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    return stored(wanted.mapInArrow(sets, "node long, set array<long>").dropDuplicates(["node"]), "sets")
+
 
-    return docs.select("doc_id", "text").mapInArrow(sets, "node long, set binary")
+def _least_estimate(percent: int) -> float:
+    """Four standard errors below the threshold."""
+    share = percent / 100
+    return max(1 / KEPT, share - 4 * (share * (1 - share) / KEPT) ** 0.5)
 
 
-def _lists(classes: DataFrame) -> DataFrame:
-    """Inverted lists (``hash``, ``node``) of each sketch's rarer half, for hashes of two or more sketches."""
+def _lists(classes: DataFrame, percent: int) -> DataFrame:
+    """Inverted lists (``hash``, ``node``) of each sketch's rarest hashes, where two or more sketches have them.
+
+    Sketches that share ``n`` hashes share one of the rarest that are left when
+    ``n - 1`` are set aside. A small set, and any similar to it, is whole in its
+    sketch, and ``n`` follows from the threshold itself; else from the estimate.
+    """
+    shared = F.when(
+        F.col("kept") <= KEPT * percent // 100, F.ceil(F.col("kept") * percent / 100)
+    ).otherwise(F.ceil(F.col("kept") * F.lit(_least_estimate(percent))))
     retained = classes.select(F.col("first").alias("node"), F.size("sketch").alias("kept"), F.explode("sketch").alias("hash"))
     often = retained.groupBy("hash").agg(F.count(F.lit(1)).alias("sketches")).where("sketches > 1")
     mine = Window.partitionBy("node")
-    # Hashes of no other sketch are the rarest and take up the first places of the half.
+    # Hashes of no other sketch are the rarest and take up the first places.
     return (
         retained.join(often, "hash")
         .withColumn("place", F.row_number().over(mine.orderBy("sketches", "hash")) + F.col("kept") - F.count("hash").over(mine))
-        .where("place <= floor(kept / 2) + 1")
+        .where(F.col("place") <= F.col("kept") - shared + 1)
         .select("hash", "node")
     )
 
@@ -144,17 +164,49 @@ def _estimate() -> Column:
     return estimate("sketch_a", "sketch_b")
 
 
-def _linked(percent: int) -> Column:
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full sets are similar enough."""
+
+    def alike(x: np.ndarray, y: np.ndarray) -> bool:
+        common = len(x) + len(y) - len(np.union1d(x, y))
+        return 100 * common >= percent * (len(x) + len(y) - common)
+
     @F.pandas_udf("boolean")
     def linked(a: pd.Series, b: pd.Series) -> pd.Series:
-        def alike(x: bytes, y: bytes) -> bool:
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            common = len(x) + len(y) - len(np.union1d(x, y))
-            return 100 * common >= percent * (len(x) + len(y) - common)
-
         return pd.Series([alike(x, y) for x, y in zip(a, b)], dtype=bool)
 
-    return linked("set_a", "set_b")
+    for side in "ab":
+        pairs = pairs.join(sets.toDF(side, f"set_{side}"), side)
+    return pairs.where(linked("set_a", "set_b")).select("a", "b")
+
+
+def _across(sets: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that may be similar enough, from the rarest shingles of their full sets.
+
+    The first shingle that two sets share, rarest first, bounds what they can
+    share in all by what is left of either set behind it.
+    """
+    shingles = sets.select("node", F.size("set").alias("n"), F.explode("set").alias("hash"))
+    often = shingles.groupBy("hash").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    mine = Window.partitionBy("node")
+    place = F.row_number().over(mine.orderBy("sets", "hash")) + F.col("n") - F.count("hash").over(mine)
+    rare = (
+        shingles.join(often, "hash")
+        .withColumn("place", place)
+        .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
+        .join(parts, "node", "left")
+        .select("hash", "node", "n", "place", F.coalesce("component", "node").alias("component"))
+    )
+    rare = stored(rare, "rare")
+    sizes = rare.groupBy("hash", "component").agg(F.count(F.lit(1)).alias("size"))
+    largest = sizes.groupBy("hash").agg(F.max(F.struct("size", "component"))["component"].alias("largest"))
+    x = rare.join(largest, "hash").where("component <> largest").drop("largest").alias("x")
+    y = rare.alias("y")
+    together = F.expr("x.hash = y.hash AND x.component <> y.component") & F.expr(
+        f"{100 + percent} * (1 + least(x.n - x.place, y.n - y.place)) >= {percent} * (x.n + y.n)"
+    )
+    pairs = x.join(y, together)
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -178,37 +230,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         ),
         "classes",
     )
-    lists = stored(_lists(classes), "lists")
+    lists = stored(_lists(classes, percent), "lists")
     known = classes.groupBy("first").agg(F.first("sketch").alias("sketch"), F.first("n").alias("n"))
-    least = percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / KEPT) ** 0.5
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """The pairs (``a``, ``b``) whose full sets are similar enough."""
-        for side in "ab":
-            pairs = pairs.join(known.toDF(side, f"sketch_{side}", f"n_{side}"), side)
-        near = pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        near = stored(near.where(_estimate() >= least).select("a", "b"), "pairs")
-        wanted = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = stored(_sets(rows.join(wanted, "doc_id", "left_semi"), words), "sets").dropDuplicates(["node"])
-        for side in "ab":
-            near = near.join(sets.toDF(side, f"set_{side}"), side)
-        return near.where(_linked(percent)).select("a", "b")
-
-    heads = lists.groupBy("hash").agg(F.min("node").alias("a"))
-    first = lists.join(heads, "hash").where("a < node").select("a", F.col("node").alias("b")).distinct()
-    links = stored(confirmed(first), "confirmed")
+
+    heads = lists.groupBy("hash").agg(F.min_by("node", F.xxhash64("hash", "node")).alias("head"))
+    first = lists.join(heads, "hash").where("head <> node")
+    first = first.select(F.least("head", "node").alias("a"), F.greatest("head", "node").alias("b")).distinct()
+    for side in "ab":
+        first = first.join(known.toDF(side, f"sketch_{side}", f"n_{side}"), side)
+    near = first.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    near = stored(near.where(_estimate() >= _least_estimate(percent)).select("a", "b"), "pairs")
+    sets = _sets(rows, near.select(F.explode(F.array("a", "b")).alias("node")), words)
+    links = stored(_linked(near, sets, percent), "confirmed")
     parts = connected_components(links)
 
-    placed = lists.join(parts, "node", "left").select("hash", "node", F.coalesce("component", "node").alias("component"))
-    sizes = placed.groupBy("hash", "component").agg(F.count(F.lit(1)).alias("size"))
-    largest = sizes.groupBy("hash").agg(
-        F.max(F.struct("size", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("components")
-    )
-    outside = placed.join(largest.where("components > 1"), "hash").where("component <> largest")
-    others = placed.toDF("hash", "other", "other_component")
-    rest = outside.join(others, "hash").where("component <> other_component")
-    rest = rest.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-    links = links.union(confirmed(rest.join(first, ["a", "b"], "left_anti")))
+    placed = lists.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    torn = placed.groupBy("hash").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    sets = _sets(rows, placed.join(torn.where("low < high"), "hash"), words)
+    links = links.union(_linked(_across(sets, parts, percent), sets, percent))
 
     same = usable.join(classes.select("digest", "first"), "digest").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     parts = connected_components(links.union(same))

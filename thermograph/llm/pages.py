@@ -16,8 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose text is never page text.
@@ -157,14 +156,17 @@ def learn_weights(pages: DataFrame, sample_rows: int = 20_000) -> dict[str, floa
     return weights
 
 
-def extract(pages: DataFrame, weights: dict[str, float]) -> DataFrame:
-    """``page_id``, ``url`` and main ``text`` of every page; empty if there is none or the html is null."""
+def main_text(page: Column, weights: dict[str, float]) -> Column:
+    """Main text of a column of pages; empty if there is none or the page is null."""
 
-    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("string")
+    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            found = pa.array([content(p, weights) for p in batch.column("html").to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), found], names=names)
+            yield pd.Series([content(p, weights) for p in batch], dtype=object)
+
+    return texts(page.cast("string"))
 
-    names = ["page_id", "url", "text"]
-    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-    return rows.mapInArrow(texts, "page_id long, url string, text string")
+
+def extract(pages: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """``page_id``, ``url`` and main ``text`` of every page; other columns are ignored."""
+    return pages.select("page_id", "url", main_text(F.col("html"), weights).alias("text"))

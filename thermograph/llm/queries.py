@@ -11,7 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermograph.llm import near_duplicates, packing, pages, secrets, syncmers, token_files
+from thermograph.llm import (
+    benchmarks,
+    languages,
+    near_duplicates,
+    packing,
+    pages,
+    repeated_lines,
+    secrets,
+    syncmers,
+    token_files,
+)
 from thermograph.llm.shared import stored
 from thermograph.session import work_folder
 
@@ -71,3 +81,39 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents by shingles of two words, and the one kept of each."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), words=2)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, from its text, its declared language and its source."""
+    rows = _table(spark, folder, "documents")
+    evidence = rows.select(
+        F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"), F.lit("").alias("suffix"),
+        F.col("source").alias("host"),
+    )
+    found = languages.identify(evidence, languages.learn_models(rows))
+    return found.withColumnRenamed("id", "doc_id").drop("text_id")
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every web page, from its main text, its markup, its address suffix and its host."""
+    rows = _table(spark, folder, "pages")
+    models = languages.learn_models(_table(spark, folder, "documents"))
+    host = F.regexp_extract("url", r"^[a-z]+://([^/:?#]+)", 1)
+    evidence = rows.select(
+        F.col("page_id").alias("id"),
+        pages.main_text(F.col("html"), pages.learn_weights(rows)).alias("text"),
+        F.regexp_extract("html", r"(?i)<html[^>]*\slang=[\"']?([a-z]+)", 1).alias("declared"),
+        F.regexp_extract(host, r"([^.]+)$", 1).alias("suffix"),
+        host.alias("host"),
+    )
+    return languages.identify(evidence, models).withColumnRenamed("id", "page_id").drop("text_id")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier one has, and where they stood."""
+    return repeated_lines.remove_repeated(_table(spark, folder, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every place in a document that holds a benchmark item."""
+    return benchmarks.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
