@@ -18,7 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _DROPPED = re.compile(r"[\W_]+")
-UNITS = {"line": re.compile(r"[^\n]+"), "paragraph": re.compile(r"[^\n]+(?:\n[^\n]+)*")}
+UNITS = {
+    "sentence": re.compile(r"\S[^\n.!?]*(?:[.!?]+(?=[^\s.!?])[^\n.!?]*)*[.!?]*"),
+    "line": re.compile(r"[^\n]+"),
+    "paragraph": re.compile(r"[^\n]+(?:\n[^\n]+)*"),
+}
 
 
 def _digests(docs: DataFrame, unit: str, min_words: int) -> DataFrame:
@@ -48,11 +52,12 @@ def _digests(docs: DataFrame, unit: str, min_words: int) -> DataFrame:
 def remove_repeated(docs: DataFrame, unit: str = "line", min_words: int = 8) -> DataFrame:
     """``doc_id``, remaining ``text`` and ``removed`` spans (``start``, ``end``, ``first_doc_id``) of every document.
 
-    ``unit`` is ``line`` or ``paragraph`` (lines up to an empty one). Units are
+    ``unit`` is ``line``, ``paragraph`` (lines up to an empty one) or ``sentence``
+    (part of a line, for passages that were pasted into running text). Units are
     equal if their letters and digits are, in either case; units under
     ``min_words`` words always stay. The unit in the smallest ``doc_id``, and
     there the first, is kept; a null ``doc_id`` comes last. A removed unit takes
-    its line break along. Rows with the same ``doc_id`` and text count as one
+    the space or line break behind it along. Rows with the same ``doc_id`` and text count as one
     document and give equal rows. Null texts stay null; other columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn(
@@ -76,7 +81,7 @@ def remove_repeated(docs: DataFrame, unit: str = "line", min_words: int = 8) ->
         parts, at = [], 0
         for span in spans:
             parts.append(text[at : span["start"]])
-            at = span["end"] + (text[span["end"] : span["end"] + 1] == "\n")
+            at = span["end"] + (text[span["end"] : span["end"] + 1] in ("\n", " "))
         return "".join([*parts, text[at:]])
 
     @F.pandas_udf("string")
