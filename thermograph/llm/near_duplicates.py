@@ -31,6 +31,7 @@ from thermograph.llm.components import connected_components
 from thermograph.llm.shared import stored
 
 KEPT = 64
+RANGES = 64
 _WINDOW = 4_000_000
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _SPACE = np.array([b == 32 or 9 <= b <= 13 for b in range(256)])
@@ -183,28 +184,37 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _across(sets: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components that may be similar enough, from the rarest shingles of their full sets.
 
-    The first shingle that two sets share, rarest first, bounds what they can
-    share in all by what is left of either set behind it.
+    Two exact bounds on what a pair can share keep large groups of looser copies
+    from being compared one by one: what is left of either set behind the first
+    shingle they share, rarest first; and, summed over ``RANGES`` ranges of
+    hashes, the smaller of their counts of shingles that any other set has.
     """
     shingles = sets.select("node", F.size("set").alias("n"), F.explode("set").alias("hash"))
     often = shingles.groupBy("hash").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
     mine = Window.partitionBy("node")
     place = F.row_number().over(mine.orderBy("sets", "hash")) + F.col("n") - F.count("hash").over(mine)
+    shared = shingles.join(often, "hash")
+    ranges = shared.groupBy("node", F.pmod("hash", F.lit(RANGES)).alias("range")).agg(F.count(F.lit(1)).alias("count"))
+    found = F.map_from_entries(F.collect_list(F.struct("range", "count")))
+    counts = ranges.groupBy("node").agg(found.alias("found"))
+    every = F.array(*(F.lit(i).cast("long") for i in range(RANGES)))
+    counts = counts.select("node", F.transform(every, lambda i: F.coalesce(F.col("found")[i], F.lit(0))).alias("counts"))
     rare = (
-        shingles.join(often, "hash")
-        .withColumn("place", place)
+        shared.withColumn("place", place)
         .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
         .join(parts, "node", "left")
-        .select("hash", "node", "n", "place", F.coalesce("component", "node").alias("component"))
+        .join(counts, "node")
+        .select("hash", "node", "n", "place", "counts", F.coalesce("component", "node").alias("component"))
     )
     rare = stored(rare, "rare")
     sizes = rare.groupBy("hash", "component").agg(F.count(F.lit(1)).alias("size"))
     largest = sizes.groupBy("hash").agg(F.max(F.struct("size", "component"))["component"].alias("largest"))
     x = rare.join(largest, "hash").where("component <> largest").drop("largest").alias("x")
     y = rare.alias("y")
-    together = F.expr("x.hash = y.hash AND x.component <> y.component") & F.expr(
-        f"{100 + percent} * (1 + least(x.n - x.place, y.n - y.place)) >= {percent} * (x.n + y.n)"
-    )
+    most = "aggregate(zip_with(x.counts, y.counts, (a, b) -> least(a, b)), 0L, (a, b) -> a + b)"
+    together = F.expr("x.hash = y.hash AND x.component <> y.component")
+    for bound in ("1 + least(x.n - x.place, y.n - y.place)", most):
+        together &= F.expr(f"{100 + percent} * ({bound}) >= {percent} * (x.n + y.n)")
     pairs = x.join(y, together)
     return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
