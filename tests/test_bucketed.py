@@ -55,3 +55,30 @@ def test_uncommitted_version_is_invisible(spark, scratch):
     assert _rows(restarted) == [("a", 1)]
     assert restarted.apply(spark.createDataFrame([("a", 1)], SCHEMA), "002", _add)
     assert _rows(restarted) == [("a", 2)]
+
+
+def test_reopening_with_another_bucket_count_keeps_every_key(spark, scratch):
+    folder = os.path.join(scratch, "t")
+    first = spark.createDataFrame([(f"key{i}", 1) for i in range(40)], SCHEMA)
+    BucketedTable(spark, folder, ["k"], SCHEMA, buckets=4).apply(first, "001", _add)
+    other = BucketedTable(spark, folder, ["k"], SCHEMA, buckets=8)
+    other.apply(spark.createDataFrame([(f"key{i}", 1) for i in range(5)], SCHEMA), "002", _add)
+    assert _rows(other) == sorted((f"key{i}", 2 if i < 5 else 1) for i in range(40))
+
+
+def test_batch_tokens_name_the_same_instant_in_every_time_zone(monkeypatch):
+    import datetime as dt
+    import time
+
+    from thermograph.plans.incremental import batch_token, committed_cutoff
+
+    tokens = set()
+    for zone, hour in (("UTC", 12), ("Asia/Tokyo", 21), ("America/New_York", 7)):
+        monkeypatch.setenv("TZ", zone)
+        time.tzset()
+        local = dt.datetime(2024, 1, 5, hour, 30)
+        tokens.add(batch_token(local))
+        assert committed_cutoff(batch_token(local)) == local
+    monkeypatch.undo()
+    time.tzset()
+    assert len(tokens) == 1

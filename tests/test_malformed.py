@@ -103,3 +103,25 @@ def test_empty_and_header_only_inputs_give_no_rows(spark):
     header_only = lines_frame(spark, {"a.csv": HEADER})
     readings, rejects = parse_lines(header_only, COUNTRY_LAYOUT, "fail")
     assert readings.count() == 0 and rejects.count() == 0
+
+
+def test_a_number_or_date_before_a_line_terminator_is_malformed(spark):
+    from pyspark.sql import functions as F
+
+    from thermograph.functions.parsing import is_decimal_text, parse_reading_date
+
+    # Deliberately corrupted fields, made up for the test.
+    rows = [(f"1.0{end}", f"2000-01-01{end}") for end in ("", "\u2028", "\u0085", "\n")]
+    found = spark.createDataFrame(rows, "n string, d string").select(is_decimal_text(F.col("n")), parse_reading_date(F.col("d")).isNotNull())
+    assert [tuple(r) for r in found.collect()] == [(True, True)] + [(False, False)] * 3
+
+
+def test_infinity_and_nan_stay_apart_in_approximate_medians(spark):
+    import datetime as dt
+
+    from thermograph.operators.climate import approx_median
+
+    inf, nan = float("inf"), float("nan")
+    rows = [(dt.date(2000, m, 1), t, "A") for m, t in enumerate([1.0, inf, inf, inf, nan], 1)]
+    (row,) = approx_median(spark.createDataFrame(rows, "dt date, avg_temp double, city string"), ["city"]).collect()
+    assert row.median_temp == inf

@@ -44,22 +44,24 @@ def _synthetic(seed=3):
     return rows
 
 
-def _forecast_by_hand(rows, horizon, base_years):
+def _forecast_by_hand(rows, months, base_years):
+    """Forecasts of cities that have readings of every calendar month in the normal period."""
     df = pd.DataFrame(rows, columns=["dt", "avg_temp", "city"]).dropna()
-    df["year"] = [d.year for d in df["dt"]]
-    df["month"] = [d.month for d in df["dt"]]
+    df["at"] = [d.year * 12 + d.month - 1 for d in df["dt"]]
+    df["month"] = df["at"] % 12
     out = {}
     for city, g in df.groupby("city"):
-        yearly = g.groupby("year")["avg_temp"].mean()
-        if len(yearly) < 2:
+        m = g.groupby(["at", "month"], as_index=False)["avg_temp"].mean()
+        season = g.groupby("month")["avg_temp"].mean()
+        x, y = m["at"] / 12, m["avg_temp"] - m["month"].map(season)
+        slope = ((x - x.mean()) * (y - y.mean())).sum() / ((x - x.mean()) ** 2).sum() if len(m) > 1 else 0.0
+        last = int(g["at"].max())
+        base = g[g["at"] > last - 12 * base_years]
+        if base["month"].nunique() < 12:
             continue
-        x, y = yearly.index.to_numpy(dtype=float), yearly.to_numpy()
-        slope = ((x - x.mean()) * (y - y.mean())).sum() / ((x - x.mean()) ** 2).sum()
-        last = int(yearly.index.max())
-        base = g[g["year"] > last - base_years]
-        for month, b in base.groupby("month"):
-            for year in range(last + 1, last + horizon + 1):
-                out[(city, dt.date(year, month, 1))] = b["avg_temp"].mean() + slope * (year - b["year"].mean())
+        for at in range(last + 1, last + months + 1):
+            b = base[base["month"] == at % 12]
+            out[(city, dt.date(at // 12, at % 12 + 1, 1))] = b["avg_temp"].mean() + slope * (at - b["at"].mean()) / 12
     return out
 
 
@@ -69,8 +71,9 @@ def test_forecast_matches_hand_computation(spark):
         (r.city, r.dt): r.forecast_temp
         for r in monthly_forecast(_readings(spark, rows), horizon=3, base_years=10).collect()
     }
-    want = _forecast_by_hand(rows, 3, 10)
-    assert got.keys() == want.keys()
+    want = _forecast_by_hand(rows, 36, 10)
+    assert got.keys() >= want.keys()
+    assert len(got) == 36 * len({city for _, t, city in rows if t is not None})
     for k in want:
         assert abs(got[k] - want[k]) < 1e-6, k
 
@@ -203,12 +206,12 @@ def test_backtest_scores_held_out_years_by_hand(spark):
     got = {r.city: r for r in forecast_backtest(_readings(spark, rows), holdout_years=4, base_years=10).collect()}
     df = pd.DataFrame(rows, columns=["dt", "avg_temp", "city"]).dropna()
     for city, g in df.groupby("city"):
-        last = max(d.year for d in g["dt"])
-        train = [r for r in rows if r[2] == city and r[0].year <= last - 4]
-        held = g[[d.year > last - 4 for d in g["dt"]]]
-        want = _forecast_by_hand(train, 4, 10)
+        cut = max(d.year * 12 + d.month for d in g["dt"]) - 48
+        train = [r for r in rows if r[2] == city and r[0].year * 12 + r[0].month <= cut]
+        held = g[[d.year * 12 + d.month > cut for d in g["dt"]]]
+        want = _forecast_by_hand(train, 96, 10)
         errs = [abs(want[(city, d)] - t) for d, t in zip(held["dt"], held["avg_temp"]) if (city, d) in want]
-        assert got[city].readings == len(errs)
+        assert got[city].months == len(errs)
         assert abs(got[city].mae - sum(errs) / len(errs)) < 1e-9
     # With a real trend in the data, the trend term pays off on average.
     assert sum(r.mae for r in got.values()) < sum(r.normal_mae for r in got.values())
@@ -224,9 +227,10 @@ def test_forecast_on_real_readings_matches_hand_computation(spark, data_root, sf
         (d, None if t is None or t != t else float(t), c)
         for d, t, c in df.itertuples(index=False)
     ]
-    want = _forecast_by_hand(rows, 5, 30)
+    want = _forecast_by_hand(rows, 60, 30)
     got = {(r.city, r.dt): r.forecast_temp for r in city_temperature_forecast(spark, folder).collect()}
-    assert got.keys() == want.keys()
+    assert got.keys() >= want.keys()
+    assert len(got) == 60 * len({city for _, t, city in rows if t is not None})
     for k in want:
         assert abs(got[k] - want[k]) < 1e-6, k
 
@@ -247,3 +251,15 @@ def test_real_cities_sit_in_their_nearest_cluster(spark, data_root):
         dist = ((centres - profile) ** 2).sum(axis=1)
         assert dist[r.cluster] <= dist.min() + 1e-9, r.city
         assert abs(r.mean_temp - profile.mean()) < 1e-9
+
+
+def test_flat_climate_keeps_its_seasons_after_an_unfinished_year(spark):
+    def season(m):
+        return 10.0 + 7.0 * math.cos((m - 7) * math.pi / 6)
+
+    rows = [(dt.date(y, m, 1), season(m), "Flat") for y in range(2000, 2010) for m in range(1, 13)]
+    rows += [(dt.date(2010, 1, 1), season(1), "Flat"), (dt.date(2010, 1, 1), 4.0, "One reading")]
+    got = {(r.city, r.dt): r.forecast_temp for r in monthly_forecast(_readings(spark, rows), horizon=1).collect()}
+    assert abs(got["Flat", dt.date(2010, 7, 1)] - 17.0) < 1e-9
+    assert min(d for c, d in got if c == "Flat") == dt.date(2010, 2, 1)
+    assert len(got) == 24 and all(t is not None for t in got.values())

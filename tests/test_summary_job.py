@@ -121,3 +121,42 @@ def test_command_line_summary_takes_credentials_from_environment(spark, scratch,
         ["cities_year", "cities_century", "cities_whole_period",
          "countries_year", "countries_century", "countries_whole_period"]
     )
+
+
+def test_a_malformed_country_line_stops_the_job_before_any_write(spark, scratch, monkeypatch):
+    # A deliberately corrupted line, made up for the test.
+    _land(scratch, bad_line="2000-13-01,1.0,0.1,Norland")
+    asked = []
+    monkeypatch.setattr(landing_jobs, "write_tables", lambda *a, **k: asked.append(a))
+    folders = os.path.join(scratch, "city"), os.path.join(scratch, "country")
+    with pytest.raises(Exception, match="malformed line"):
+        landing_jobs.run_summary_job(spark, *folders, url="jdbc:example://db")
+    with pytest.raises(ValueError, match="quarantine"):
+        landing_jobs.run_summary_job(spark, *folders, url="jdbc:example://db", on_error="reject")
+    assert not asked
+
+
+def test_names_get_the_databases_own_text_type_unless_one_is_given():
+    options = {}
+
+    class Writer:
+        def mode(self, mode):
+            return self
+
+        def option(self, name, value):
+            options[name] = value
+            return self
+
+        def jdbc(self, url, table, properties):
+            options["table"] = table
+
+    class Frame:
+        write = Writer()
+
+        def repartition(self, n):
+            return self
+
+    jdbc.write_tables({"cities_year": Frame()}, "jdbc:example://db")
+    assert options == {"batchsize": "10000", "table": "cities_year"}
+    jdbc.write_tables({"cities_year": Frame()}, "jdbc:example://db", name_type="TEXT")
+    assert options["createTableColumnTypes"] == "city TEXT"

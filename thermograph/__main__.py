@@ -46,14 +46,11 @@ def _summary(args) -> None:
 
 
 def _report(args) -> None:
-    from thermograph.plans import current, landing_jobs, reports, steps
-
-    for module in (reports, landing_jobs, steps, current):
-        job = getattr(module, args.name, None)
-        if callable(job):
-            break
-    else:
-        raise SystemExit(f"unknown report {args.name!r}")
+    from thermograph.plans.views import REPORTS
+
+    if args.name not in REPORTS:
+        raise SystemExit(f"unknown report {args.name!r}; known: {', '.join(sorted(REPORTS))}")
+    job = REPORTS[args.name]
     job(_session(), args.data).write.mode(args.write_mode).parquet(args.out)
 
 

@@ -10,13 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A measure is a decimal number (optional sign, digits, optional fraction and
-# exponent) or the literal NaN; an empty field means a missing value.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+# exponent) or the literal NaN; an empty field means a missing value.  \z is
+# the very end: $ would also match before a last line terminator.
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 NAN_TEXT = "NaN"
 
 # A reading date is year-month-day with a 4-digit year and 1- or 2-digit
 # month and day, and nothing else on the field.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def is_decimal_text(c: Column) -> Column:

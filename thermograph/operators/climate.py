@@ -4,6 +4,8 @@ anomalies, comparisons between inputs, trends and robust statistics.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -199,14 +201,21 @@ def exact_median(readings: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+_LARGEST = sys.float_info.max
+
+
 def _nan_last(c: str):
-    # The quantile sketch orders plain doubles; NaN is mapped above every
-    # number so that it ranks last, as it does in Spark's sort order.
-    return F.when(F.isnan(c), F.lit(float("inf"))).otherwise(F.col(c))
+    # The quantile sketch orders plain doubles. NaN ranks last, as it does in
+    # Spark's sort order, so it takes the place of infinity, and infinity that
+    # of the largest finite double.
+    infinity = F.lit(float("inf"))
+    return F.when(F.isnan(c), infinity).when(F.col(c) == infinity, F.lit(_LARGEST)).otherwise(F.col(c))
 
 
-def _nan_back(c, has_nan):
-    return F.when(has_nan & (c == F.lit(float("inf"))), F.lit(float("nan"))).otherwise(c)
+def _nan_back(c):
+    return F.when(c == F.lit(float("inf")), F.lit(float("nan"))).when(
+        c == F.lit(_LARGEST), F.lit(float("inf"))
+    ).otherwise(c)
 
 
 def approx_quantiles(
@@ -223,7 +232,6 @@ def approx_quantiles(
     agg = t.groupBy(*keys).agg(
         F.percentile_approx(_nan_last("avg_temp"), probs, accuracy).alias("q"),
         F.count(F.lit(1)).alias("readings"),
-        F.max(F.isnan("avg_temp")).alias("has_nan"),
     )
     return agg
 
@@ -231,7 +239,7 @@ def approx_quantiles(
 def approx_median(readings: DataFrame, keys: list[str], accuracy: int = 1000) -> DataFrame:
     """Approximate median per key within 1/``accuracy`` of n ranks, with exact count."""
     q = approx_quantiles(readings, keys, [0.5], accuracy)
-    return q.select(*keys, _nan_back(F.col("q")[0], F.col("has_nan")).alias("median_temp"), "readings")
+    return q.select(*keys, _nan_back(F.col("q")[0]).alias("median_temp"), "readings")
 
 
 def approx_percentiles(readings: DataFrame, keys: list[str], accuracy: int = 1000) -> DataFrame:
@@ -240,7 +248,7 @@ def approx_percentiles(readings: DataFrame, keys: list[str], accuracy: int = 100
     return q.select(
         *keys,
         *[
-            _nan_back(F.col("q")[i], F.col("has_nan")).alias(name)
+            _nan_back(F.col("q")[i]).alias(name)
             for i, name in enumerate(("p10", "p50", "p90"))
         ],
         "readings",

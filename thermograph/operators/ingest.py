@@ -57,7 +57,7 @@ def classify_lines(
     """Tag each line with its class and typed fields.
 
     Adds ``class`` (``header``, ``accepted`` or a reject reason) and the typed
-    columns ``dt``, ``avg_temp``, ``avg_temp_uncertainty`` and the layout's text
+    columns ``dt_text``, ``dt``, ``avg_temp``, ``avg_temp_uncertainty`` and the layout's text
     fields, which are only meaningful on accepted lines.  ``header`` defaults to
     the first line of the first file; streaming jobs pass the fixed text.
     """
@@ -84,6 +84,7 @@ def classify_lines(
         .otherwise(F.lit(ACCEPTED))
     )
     typed = [
+        F.coalesce(f[0], F.lit("")).alias("dt_text"),
         dt.alias("dt"),
         measure_value(f[1], "double").alias("avg_temp"),
         measure_value(f[2], "float").alias("avg_temp_uncertainty"),

@@ -36,7 +36,7 @@ def top_k_with_ties(
     """
     order = _order(order_col, descending)
     if buckets and buckets > 1:
-        salt = (F.abs(F.xxhash64(*[F.col(c) for c in (bucket_on or df.columns)])) % buckets).cast("int")
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in (bucket_on or df.columns)]), F.lit(buckets)).cast("int")
         local = Window.partitionBy(*group, "_bucket").orderBy(order)
         df = (
             df.withColumn("_bucket", salt)

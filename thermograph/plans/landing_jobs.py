@@ -130,8 +130,11 @@ def run_summary_job(
     lines (repeats inside files included), fails on a malformed line (or,
     with ``on_error='reject'``, writes it to ``quarantine`` as Parquet with its
     reason), and writes one complete row per key to each table.  The yearly
-    partials are persisted so the six writes scan each input once.
+    partials of both inputs are computed and kept before anything is written,
+    so a malformed line in either leaves the database as it was.
     """
+    if on_error == "reject" and not quarantine:
+        raise ValueError("on_error='reject' needs a quarantine folder for the rejected lines")
     partials, rejects = summary_partials(
         read_landing_lines(spark, city_folder),
         read_landing_lines(spark, country_folder),
@@ -139,7 +142,9 @@ def run_summary_job(
     )
     partials = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in partials.items()}
     try:
-        if on_error == "reject" and quarantine:
+        for partial in partials.values():
+            partial.count()
+        if quarantine and on_error == "reject":
             rejects.write.mode("append").parquet(quarantine)
         tables = tables_from_partials(partials)
         write_tables(tables, url, properties, mode=mode)

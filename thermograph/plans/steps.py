@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermograph.functions.parsing import parse_reading_date
 from thermograph.functions.periods import century_of, year_of
 from thermograph.operators.ingest import HEADER, classify_lines, rejected_lines
 from thermograph.operators.summaries import fill_columns, period_stats, with_temperature
@@ -68,10 +67,7 @@ def parse_reading_dates(spark: SparkSession, root: str) -> DataFrame:
     """First field of each non-header city line and the date it denotes (NULL if none)."""
     lines = read_city_lines(spark, root)
     fields = classify_lines(lines, CITY_LAYOUT).where(F.col("class") != HEADER)
-    first = F.regexp_extract(F.col("line"), r"^([^,]*)", 1)
-    return fields.select(
-        "file_name", "line_no", first.alias("dt_text"), parse_reading_date(first).alias("dt")
-    )
+    return fields.select("file_name", "line_no", "dt_text", "dt")
 
 
 def empty_to_null_measures(spark: SparkSession, root: str) -> DataFrame:

@@ -41,7 +41,7 @@ REPORTS = {
         "late_loaded_readings", "latest_station_readings",
         "city_century_median", "approx_city_century_median", "approx_country_percentiles",
         "approx_distinct_cities_per_country", "city_warming_trend", "country_warming_trend",
-        "anomalous_city_readings", "city_temperature_forecast",
+        "anomalous_city_readings", "city_temperature_forecast", "city_forecast_backtest", "city_climate_clusters",
     )
 }
 REPORTS.update(

@@ -10,6 +10,8 @@ latest committed version that rewrote it.
 * Every attempt writes a fresh folder; a batch that dies before its commit
   row leaves a folder nobody reads, and nothing is ever overwritten.  The commit row is the point of
   no return, so merges that add to stored values are applied exactly once.
+* The number of buckets is fixed by the first commit; a table opened with
+  another number keeps its own.
 * A batch whose token is not newer than the last commit is skipped.
 
 Layout: ``<folder>/v<version>-<attempt>/bucket=<b>/*.parquet`` and ``<folder>/_commits``.
@@ -32,6 +34,7 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("path", T.StringType()),
         T.StructField("buckets", T.ArrayType(T.IntegerType())),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("bucket_count", T.IntegerType()),
     ]
 )
 
@@ -66,7 +69,7 @@ class BucketedTable:
         if self._state is None:
             try:
                 log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.folder}/_commits")
-                last = log.orderBy(F.col("version").desc()).select("version", "token").first()
+                last = log.orderBy(F.col("version").desc()).select("version", "token", "bucket_count").first()
                 latest = (
                     log.select("version", "path", F.explode("buckets").alias("bucket"))
                     .groupBy("bucket")
@@ -77,6 +80,8 @@ class BucketedTable:
                 if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                     raise
                 last, latest = None, []
+            if last is not None and last.bucket_count:
+                self.buckets = last.bucket_count
             self._state = (
                 None if last is None else (last.version, last.token),
                 {r.bucket: r.path for r in latest},
@@ -94,6 +99,7 @@ class BucketedTable:
     # --- reading ------------------------------------------------------------------------
 
     def bucket_of(self) -> F.Column:
+        self._load_state()
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_keys]), F.lit(self.buckets)).cast("int")
 
     def read(self, only: set[int] | None = None) -> DataFrame:
@@ -137,7 +143,7 @@ class BucketedTable:
         finally:
             batch.unpersist()
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        self.spark.createDataFrame([(version, token, path, touched, now)], _COMMIT_SCHEMA).coalesce(
+        self.spark.createDataFrame([(version, token, path, touched, now, self.buckets)], _COMMIT_SCHEMA).coalesce(
             1
         ).write.mode("append").parquet(f"{self.folder}/_commits")
         latest.update({b: path for b in touched})

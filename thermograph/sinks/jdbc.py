@@ -23,11 +23,6 @@ from thermograph.schemas import SUMMARY_TABLES
 MODES = ("append", "overwrite")
 
 
-def _column_types(table: str, name_length: int) -> str:
-    entity = SUMMARY_TABLES[table][0]
-    return f"{entity} VARCHAR({name_length})"
-
-
 def write_tables(
     tables: Mapping[str, DataFrame],
     url: str,
@@ -35,24 +30,28 @@ def write_tables(
     mode: str = "append",
     batch_size: int = 10000,
     num_partitions: int = 8,
-    name_length: int = 1000,
+    name_type: str | None = None,
 ) -> None:
     """Write each summary table to the database table of the same name.
 
     ``num_partitions`` caps concurrent connections; ``batch_size`` rows go
     in one round trip.  Columns are lower case: the name column, the period
-    column where the table has one, then avgtemp, maxtemp, mintemp.
+    column where the table has one, then avgtemp, maxtemp, mintemp.  A new
+    table gets the database's own text type for names, which holds names of
+    any length, unless ``name_type`` gives another.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     props = dict(properties or {})
     for name, df in tables.items():
         writer = (
-            df.coalesce(num_partitions)
+            # A shuffle, so that the aggregation before it keeps its own width.
+            df.repartition(num_partitions)
             .write.mode(mode)
             .option("batchsize", str(batch_size))
-            .option("createTableColumnTypes", _column_types(name, name_length))
         )
+        if name_type:
+            writer = writer.option("createTableColumnTypes", f"{SUMMARY_TABLES[name][0]} {name_type}")
         if mode == "overwrite":
             writer = writer.option("truncate", "true")
         writer.jdbc(url, name, properties=props)
