@@ -7,8 +7,9 @@ hashes find them; the union of two sketches estimates their similarity, and the
 full sets decide.
 
 * Documents with equal sets form one class and are represented by their first.
-* Two sketches that share most of their hashes also share some of their rarest.
-  Only those get lists, so common phrases don't.
+* Two sketches that share most of their hashes also share some that stand next
+  to each other. Runs of such neighbours get the lists, not single hashes, so
+  documents that merely have common phrases never meet.
 * Each list compares its documents with one of them, chosen by its own hash, so
   a large group, which shares many lists, is compared with many of its members.
 * Where that leaves a list in several components, its documents are joined once
@@ -31,6 +32,7 @@ from thermograph.llm.components import connected_components
 from thermograph.llm.shared import stored
 
 KEPT = 64
+RUN, SMALL = 4, 15
 RANGES = 64
 _WINDOW = 4_000_000
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -128,26 +130,25 @@ def _least_estimate(percent: int) -> float:
     return max(1 / KEPT, share - 4 * (share * (1 - share) / KEPT) ** 0.5)
 
 
-def _lists(classes: DataFrame, percent: int) -> DataFrame:
-    """Inverted lists (``hash``, ``node``) of each sketch's rarest hashes, where two or more sketches have them.
+def _lists(classes: DataFrame) -> DataFrame:
+    """Inverted lists (``hash``, ``node``) of runs of retained hashes that two or more sketches have.
 
-    Sketches that share ``n`` hashes share one of the rarest that are left when
-    ``n - 1`` are set aside. A small set, and any similar to it, is whole in its
-    sketch, and ``n`` follows from the threshold itself; else from the estimate.
+    A run is ``RUN`` hashes next to each other in the order of a sketch. If four
+    fifths of two sets' shingles are common and both are whole in their sketches,
+    they have such a run, but for sets of ``SMALL`` shingles or fewer together;
+    these share a run of two. In larger sets, where 64 hashes of the union stand
+    for all, about one pair in a million right at the threshold has none.
     """
-    shared = F.when(
-        F.col("kept") <= KEPT * percent // 100, F.ceil(F.col("kept") * percent / 100)
-    ).otherwise(F.ceil(F.col("kept") * F.lit(_least_estimate(percent))))
-    retained = classes.select(F.col("first").alias("node"), F.size("sketch").alias("kept"), F.explode("sketch").alias("hash"))
-    often = retained.groupBy("hash").agg(F.count(F.lit(1)).alias("sketches")).where("sketches > 1")
-    mine = Window.partitionBy("node")
-    # Hashes of no other sketch are the rarest and take up the first places.
-    return (
-        retained.join(often, "hash")
-        .withColumn("place", F.row_number().over(mine.orderBy("sketches", "hash")) + F.col("kept") - F.count("hash").over(mine))
-        .where(F.col("place") <= F.col("kept") - shared + 1)
-        .select("hash", "node")
-    )
+
+    def runs(length: int) -> Column:
+        starts = F.sequence(F.lit(1), F.size("sketch") - length + 1)
+        hashes = F.transform(starts, lambda i: F.xxhash64(F.slice("sketch", i, length)))
+        return F.when(F.size("sketch") >= length, hashes).otherwise(F.array().cast("array<long>"))
+
+    small = F.when(F.size("sketch") <= SMALL, runs(2)).otherwise(F.array().cast("array<long>"))
+    kept = classes.select(F.col("first").alias("node"), F.explode(F.concat(runs(RUN), small)).alias("hash"))
+    often = kept.groupBy("hash").agg(F.count(F.lit(1)).alias("sketches")).where("sketches > 1")
+    return kept.join(often, "hash").select("hash", "node")
 
 
 def _estimate() -> Column:
@@ -229,8 +230,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     and a null ``doc_id`` is a component of its own. Other columns are ignored.
 
     The estimate may drop a pair only if it lies four standard errors below the
-    threshold.
+    threshold. ``percent`` must be 80 or more, as looser pairs need not share a
+    run of retained hashes.
     """
+    if percent < 80:
+        raise ValueError(f"percent must be 80 or more, not {percent}")
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sketches = stored(_sketches(rows, words), "sketches")
     usable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -240,7 +244,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         ),
         "classes",
     )
-    lists = stored(_lists(classes, percent), "lists")
+    lists = stored(_lists(classes), "lists")
     known = classes.groupBy("first").agg(F.first("sketch").alias("sketch"), F.first("n").alias("n"))
 
     heads = lists.groupBy("hash").agg(F.min_by("node", F.xxhash64("hash", "node")).alias("head"))
