@@ -120,7 +120,9 @@ def _sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], names=["node", "set"])
 
     kind = pa.list_(pa.int64())
-    wanted = docs.join(nodes.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    # Once written, the size of the names is known, and while it is small the texts need no shuffle.
+    named = stored(nodes.select(F.col("node").alias("doc_id")).distinct(), "named")
+    wanted = docs.join(named, "doc_id", "left_semi")
     return stored(wanted.mapInArrow(sets, "node long, set array<long>").dropDuplicates(["node"]), "sets")
 
 
