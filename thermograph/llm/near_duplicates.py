@@ -34,7 +34,7 @@ from thermograph.llm.shared import stored
 KEPT = 64
 RUN, SMALL = 4, 15
 RANGES = 64
-_WINDOW = 4_000_000
+_WINDOW = 500_000
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _SPACE = np.array([b == 32 or 9 <= b <= 13 for b in range(256)])
 _BASE = 0x9E3779B97F4A7C15
@@ -91,11 +91,18 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(runs)
 
 
+def _small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, as the sets of many texts take more memory than the texts."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
     """Per document: ``doc_id``, size and digest of its set, and its smallest hashes."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             sizes, digests, kept = [], [], []
             for text in batch.column("text"):
                 found = shingle_set(text.as_py(), words)
@@ -115,7 +122,7 @@ def _sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     """``node`` and its full ``set`` for the documents named in ``nodes``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             found = pa.array([shingle_set(t.as_py(), words).view(np.int64) for t in batch.column("text")], kind)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], names=["node", "set"])
 

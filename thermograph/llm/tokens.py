@@ -24,7 +24,8 @@ _CUT = re.compile(r"(?= [^\s\x1c-\x1f])")
 _UNEVEN = (
     r" ([\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|$)|\x01"
 )
-_SLICE_BYTES = 6_000_000
+_SLICE_BYTES = 2_000_000
+_AT_ONCE = 5_000
 
 
 class TextEncoder:
@@ -87,7 +88,11 @@ class TextEncoder:
     def _slots(self, words: list[str]) -> np.ndarray:
         new = [w for w in words if w not in self.slots]
         if new:
-            encoded = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
+            encoded = [
+                e.ids
+                for at in range(0, len(new), _AT_ONCE)  # the library's results are large until reduced to ids
+                for e in self.tokenizer.encode_batch(new[at : at + _AT_ONCE], add_special_tokens=False)
+            ]
             counts = np.fromiter(map(len, encoded), np.int64, len(new))
             flat = np.fromiter(chain.from_iterable(encoded), np.uint32, int(counts.sum()))
             known = len(self.slots)
