@@ -1,4 +1,4 @@
-"""Command line: run the summary job or one report.
+"""Command line: run the summary job or one report, ingest CSV files, merge readings.
 
     spark-submit --py-files thermograph.zip thermograph/__main__.py summary \\
         --city /landing/city --country /landing/country \\
@@ -7,6 +7,10 @@
 
     python -m thermograph report cities_year --data /data/climate --out /out/cities_year
 
+    python -m thermograph ingest city --landing /landing/city --out /out/readings --quarantine /out/rejects
+
+    python -m thermograph current --readings /data/city_readings.parquet --table /out/current --until 2024-06-01
+
 Database credentials come from the environment variables THERMOGRAPH_DB_USER
 and THERMOGRAPH_DB_PASSWORD, never from the command line.
 """
@@ -14,6 +18,7 @@ and THERMOGRAPH_DB_PASSWORD, never from the command line.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import os
 import sys
 
@@ -54,6 +59,28 @@ def _report(args) -> None:
     job(_session(), args.data).write.mode(args.write_mode).parquet(args.out)
 
 
+def _ingest(args) -> None:
+    from thermograph.plans.landing_jobs import write_ingest
+    from thermograph.schemas import CITY_LAYOUT, COUNTRY_LAYOUT
+    from thermograph.sources import read_landing_lines
+
+    layout = CITY_LAYOUT if args.kind == "city" else COUNTRY_LAYOUT
+    lines = read_landing_lines(_session(), args.landing)
+    write_ingest(lines, layout, args.out, args.quarantine, args.write_mode)
+
+
+def _current(args) -> None:
+    from thermograph.plans.current import CurrentReadings, merge_in_load_batches
+
+    until = dt.datetime.fromisoformat(args.until)
+    if until.tzinfo is None:
+        until = until.replace(tzinfo=dt.timezone.utc)
+    session = _session()
+    readings = session.read.parquet(args.readings)
+    cutoff = until.astimezone().replace(tzinfo=None)
+    merge_in_load_batches(CurrentReadings(session, args.table), readings, [cutoff])
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="thermograph", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -75,6 +102,20 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--write-mode", choices=("errorifexists", "append"), default="errorifexists")
     r.set_defaults(func=_report)
 
+    i = sub.add_parser("ingest", help="CSV landing folder to typed readings and a quarantine of rejected lines")
+    i.add_argument("kind", choices=("city", "country"))
+    i.add_argument("--landing", required=True, help="landing folder of CSV files")
+    i.add_argument("--out", required=True, help="output folder of the readings")
+    i.add_argument("--quarantine", required=True, help="output folder of the rejected lines")
+    i.add_argument("--write-mode", choices=("errorifexists", "append"), default="errorifexists")
+    i.set_defaults(func=_ingest)
+
+    c = sub.add_parser("current", help="merge newly loaded city readings into the current-readings table")
+    c.add_argument("--readings", required=True, help="Parquet readings with loaded_at")
+    c.add_argument("--table", required=True, help="folder of the current-readings table")
+    c.add_argument("--until", required=True, help="merge what was loaded since the last merge and before this time (UTC)")
+    c.set_defaults(func=_current)
+
     args = parser.parse_args(argv)
     args.func(args)
 

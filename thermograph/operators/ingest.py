@@ -38,13 +38,14 @@ REJECT_REASONS = (SHORT_ROW, BAD_DATE, BAD_NUMBER)
 _CSV_OPTIONS = {"escape": '"'}
 
 
+def first_header(lines: DataFrame) -> DataFrame:
+    """The header text: line 1 of the first file by name, as one row (NULL without lines)."""
+    return lines.where(F.col("line_no") == 1).agg(F.min_by("line", "file_name").alias("header"))
+
+
 def header_of(lines: DataFrame) -> Column:
-    """The header text: line 1 of the first file by name, as a scalar subquery."""
-    return (
-        lines.where(F.col("line_no") == 1)
-        .agg(F.min_by("line", "file_name").alias("header"))
-        .scalar()
-    )
+    """``first_header`` as a scalar subquery."""
+    return first_header(lines).scalar()
 
 
 def _field_schema(layout: LineLayout) -> str:
@@ -59,7 +60,7 @@ def classify_lines(
     Adds ``class`` (``header``, ``accepted`` or a reject reason) and the typed
     columns ``dt_text``, ``dt``, ``avg_temp``, ``avg_temp_uncertainty`` and the layout's text
     fields, which are only meaningful on accepted lines.  ``header`` defaults to
-    the first line of the first file; streaming jobs pass the fixed text.
+    the first line of the first file; streaming jobs pass the text they keep.
     """
     if header is None:
         header = header_of(lines)
