@@ -60,6 +60,26 @@ def test_repeated_lines_stay_only_where_they_are_first(spark):
     assert [tuple(s) for s in got[2][1]] == [(5, 5 + len(line), 1)]
 
 
+def test_passages_go_to_the_word_wherever_they_begin(spark):
+    # All texts are made up for the test.
+    rng = random.Random(4)
+
+    def words(n, end=""):
+        return " ".join("".join(rng.choices("abcdefgh", k=6)) + end for _ in range(n))
+
+    amid, loud, short, own = words(60), words(70, "!!"), words(40), [words(30) for _ in range(8)]
+    rows = [
+        (1, f"{own[0]} {amid} {own[1]}"), (2, f"{own[2]} {amid} {own[3]}"), (3, f"{own[4]} {loud}"), (4, f"{loud} {own[5]}"),
+        (5, f"{own[6]} {short} x"), (6, f"{own[7]} {short} y"), (7, "so " * 64), (None, amid),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in repeated_lines.remove_repeated(docs, "sentence", passage_words=50).collect()}
+    assert all(got[i].text == rows[i - 1][1] for i in (1, 3, 5, 6))
+    assert got[2].text == f"{own[2]} {own[3]}" and got[4].text == own[5] and got[None].text == ""
+    assert [tuple(s) for s in got[2].removed] == [(len(own[2]) + 1, len(own[2]) + 1 + len(amid), 1)]
+    assert got[7].text == "so "
+
+
 def test_items_are_found_with_edits_and_nowhere_else(spark):
     rng = random.Random(5)
 

@@ -110,8 +110,8 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the sentences that an earlier one has, and where they stood."""
-    return repeated_lines.remove_repeated(_table(spark, folder, "documents"), unit="sentence")
+    """Every document without the sentences and passages of 50 words that an earlier one has, and where they stood."""
+    return repeated_lines.remove_repeated(_table(spark, folder, "documents"), unit="sentence", passage_words=50)
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
