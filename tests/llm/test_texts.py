@@ -86,6 +86,18 @@ def test_page_text_leaves_the_furniture_out(spark):
     assert (got[2], got[3], got[4], got[5]) == ("", "", "unclosed", "")
 
 
+def test_layout_names_around_an_article_do_not_hide_it():
+    text = "<p>One two three four five six seven.</p>"
+    shown = [
+        f"<body class='single has-sidebar'>{text}</body>", f"<article class='post comments-open'>{text}</article>",
+        f"<main id='search'>{text}</main>", f"<div class='with-sidebar'><article>{text}</article></div>",
+        f"<form id='page'><main>{text}</main></form>", f"<head><title>T</title><body>{text}</body>",
+    ]
+    assert [pages.content(p, pages.PRIOR) for p in shown] == ["One two three four five six seven."] * len(shown)
+    hidden = [f"<ol class='comment-list'><article>{text}</article></ol>", f"<aside><article>{text}</article></aside>"]
+    assert [pages.content(p, pages.PRIOR) for p in hidden] == ["", ""]
+
+
 def test_tool_calls_are_ordered_checked_and_canonical(spark):
     # Calls and results are made up for the test.
     schemas = {"add": {"type": "object", "properties": {"b": {"type": "integer"}}, "required": ["b"]}}

@@ -42,6 +42,15 @@ _FURNITURE_NAMES = re.compile(
     r"widget|complementary|contentinfo|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Elements that hold the page or its text; their names tell of the layout around them, as in "has-sidebar".
+_TEXT = {"html", "body", "main", "article"}
+#: Furniture whose articles are not the page's own: comments, and teasers of other pages.
+_OTHERS = {"nav", "footer", "aside", "menu", "dialog"}
+_OTHERS_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|comments?|disqus|promo|promoted|related|replies|respond|"
+    r"sponsor|sponsored)(?:$|[\s_-])",
+    re.IGNORECASE,
+)
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.DOTALL)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 #: Scores before any page was seen, in the unit of the learnt ones.
@@ -60,7 +69,7 @@ def tokens(page: str) -> Iterator[Token]:
     Unclosed elements end with the one around them; a raw element without an
     end tag and an unclosed comment take the rest of the page.
     """
-    open_elements: list[tuple[str, str]] = []  # name and kind
+    open_elements: list[tuple[str, str, str]] = []  # name, kind, and its class names, id and role
     kind, block, at = "plain", 0, 0
     while True:
         tag = _TAG.search(page, at)
@@ -80,12 +89,18 @@ def tokens(page: str) -> Iterator[Token]:
         if name in _BLOCKS:
             block += 1
         if closing:
-            if any(n == name for n, _ in open_elements):
+            if any(n == name for n, _, _ in open_elements):
                 while open_elements.pop()[0] != name:
                     pass
         elif name not in _VOID:
-            names = " ".join(a or b or c for a, b, c in _NAMED.findall(tag[3]))
-            if kind in ("furniture", "hidden"):
+            names = "" if name in _TEXT else " ".join(a or b or c for a, b, c in _NAMED.findall(tag[3]))
+            if name == "body":
+                new = "plain"
+            elif kind == "furniture" and name in ("article", "main") and not any(
+                n in _OTHERS or _OTHERS_NAMES.search(own) for n, _, own in open_elements
+            ):
+                new = "content"
+            elif kind in ("furniture", "hidden"):
                 new = kind
             elif name in _HIDDEN:
                 new = "hidden"
@@ -95,7 +110,7 @@ def tokens(page: str) -> Iterator[Token]:
                 new = "content" if name in ("article", "main") else "link" if name == "a" and kind == "plain" else kind
             if name == "p" and open_elements and open_elements[-1][0] == "p":
                 open_elements.pop()
-            open_elements.append((name, new))
+            open_elements.append((name, new, names))
         kind = open_elements[-1][1] if open_elements else "plain"
         if name == "br":
             yield "tag:inline", " ", block, kind == "content"
