@@ -72,6 +72,28 @@ def test_languages_of_held_out_texts(spark):
     assert [(r.language, r.accepted) for r in languages.identify(odd, models).collect()] == [(None, False)] * 3
 
 
+def test_foreign_and_garbled_texts_have_no_language(spark):
+    english = (
+        "the people of the town came down to the river in the morning and they talked about the weather and the price of "
+        "bread while their children played near the old bridge where the boats were waiting for the men who would go out "
+        "to sea again before the end of the day and come back with fish for all the houses on the hill"
+    ).split()
+    rng = random.Random(6)
+    rows = [(i, " ".join(rng.choices(english, k=40)), "en") for i in range(300)]
+    models = languages.learn_models(spark.createDataFrame(rows, "id long, text string, lang string"))
+    texts = [
+        "The children came back to the town and talked about the boats on the river.", "In the morning the men go out.",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+        "すべての人間は、生まれながらにして自由であり、かつ、尊厳と権利とについて平等である。",
+        "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=200)),  # garbled on purpose for the test
+    ]
+    table = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    evidence = table.selectExpr("id", "text", "'en' AS declared", "null AS suffix", "null AS host")
+    got = {r.id: (r.language, r.accepted) for r in languages.identify(evidence, models).collect()}
+    assert got == {i: ("en", True) if i < 2 else (None, False) for i in range(len(texts))}
+
+
 def test_page_text_leaves_the_furniture_out(spark):
     page = (
         "<html><head><title>T</title><script>var a='</p>';</script></head><body><header><h1>Site</h1></header>"

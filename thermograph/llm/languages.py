@@ -5,6 +5,9 @@ with the language that the document declares, with its address suffix and with
 a prior for its host. The host's prior leans on that of its suffix, and the
 suffix's on the whole corpus, the more the fewer texts they have. All counts come
 from grouped aggregation of the text likelihoods over the whole corpus.
+
+A text whose letters are far less likely under every model than that model's own
+language is in none of them: it is foreign or garbled, and has no language.
 """
 
 from __future__ import annotations
@@ -23,6 +26,11 @@ from thermograph.llm.shared import stored
 INDEPENDENT = 60
 #: Texts that a parent's distribution counts for in a host's or suffix's prior.
 SMOOTHING = 20.0
+#: Log likelihood per pair of bytes that a text may lie below what its language's own texts have on average.
+STRANGENESS = 2.5
+#: Pairs of bytes that belong to words: ASCII letters, spaces and all other scripts.
+_WORDY = np.array([b == 32 or 97 <= b <= 122 or b >= 128 for b in range(256)])
+_WORDY = (_WORDY[:, None] & _WORDY).ravel()
 
 Models = dict[str, np.ndarray]
 """Log probability of every pair of UTF-8 bytes, by language."""
@@ -63,17 +71,34 @@ def _pairs(text: str) -> np.ndarray:
     return (data[:-1] << 8) | data[1:]
 
 
+def _usual(model: np.ndarray) -> tuple[float, float]:
+    """Mean and deviation of the log likelihood of a pair in words of the model's language."""
+    seen = _WORDY & (model > model.min())
+    if not seen.any():
+        return 0.0, 0.0
+    logs = model[seen].astype(float)
+    mean = np.average(logs, weights=np.exp(logs))
+    return float(mean), float(np.sqrt(np.average((logs - mean) ** 2, weights=np.exp(logs))))
+
+
 def _text_scores(text: Column, models: Models) -> Column:
-    """Log likelihood of a text under each model; zeros, which say nothing, if it has no letter."""
+    """Log likelihood of a text under each model; zeros, which say nothing, if it has no letter or fits no model."""
     table = np.stack(list(models.values()), axis=1)
+    means, deviations = np.array([_usual(model) for model in models.values()]).T
 
     def score(text: str | None) -> np.ndarray:
         if not text or not any(map(str.isalpha, text)):
             return np.zeros(table.shape[1])
         total, size = np.zeros(table.shape[1]), 0
+        words, wordy = np.zeros(table.shape[1]), 0
         for start in range(0, len(text), 1_000_000):
             pairs = _pairs(text[start : start + 1_000_000])
-            total, size = total + table[pairs].sum(0), size + len(pairs)
+            logs, inside = table[pairs], _WORDY[pairs]
+            total, size = total + logs.sum(0), size + len(pairs)
+            words, wordy = words + inside @ logs, wordy + int(inside.sum())
+        # Short texts vary more.
+        if wordy and (words / wordy < means - STRANGENESS - 3 * deviations / np.sqrt(wordy)).all():
+            return np.zeros(table.shape[1])
         return total / size * min(size, INDEPENDENT)
 
     @F.pandas_udf("array<double>")
@@ -89,7 +114,7 @@ def identify(rows: DataFrame, models: Models, least: float = 0.5) -> DataFrame:
 
     Returns ``id``, ``text_id`` (a hash of the text), ``language``,
     ``probability`` and ``accepted``. A row is rejected if its text has no
-    letter or no language reaches ``least``. Missing evidence, be it null or
+    letter, is in none of the models' languages, or no language reaches ``least``. Missing evidence, be it null or
     empty, counts as one value of its own. Rows keep their number; equal rows
     get equal results. Other columns are ignored.
     """
@@ -102,7 +127,7 @@ def identify(rows: DataFrame, models: Models, least: float = 0.5) -> DataFrame:
 
     text = F.col("text").cast("string")
     scored = rows.select(
-        "id", F.xxhash64(text).alias("text_id"), F.coalesce(text, F.lit("")).rlike(r"\p{L}").alias("readable"),
+        "id", F.xxhash64(text).alias("text_id"),
         F.regexp_extract(part("declared"), r"^[a-z]*", 0).alias("declared"), part("suffix"), part("host"),
         _text_scores(text, models).alias("scores"),
     )
@@ -111,6 +136,7 @@ def identify(rows: DataFrame, models: Models, least: float = 0.5) -> DataFrame:
         odds = F.transform(logs, lambda x: F.exp(x - F.array_max(logs)))
         return F.transform(odds, lambda x: x / F.aggregate(odds, F.lit(0.0), lambda a, b: a + b))
 
+    scored = scored.withColumn("readable", F.array_min("scores") < 0)
     scored = stored(scored.withColumn("shares", shares(F.col("scores"))), "language-scores")
     believed = scored.where("readable")
     sums = [F.sum(F.col("shares")[i]).alias(f"p{i}") for i in range(len(langs))]
