@@ -53,6 +53,8 @@ def frames_equal(got, want, tol=1e-9):
         for c in df.columns:
             if hasattr(df[c], "dt") and getattr(df[c].dt, "tz", None) is not None:
                 df[c] = df[c].dt.tz_localize(None)
+            if isinstance(df[c].dtype, pd.Int32Dtype | pd.Int64Dtype):  # as pandas reads nullable numbers from Spark
+                df[c] = df[c].astype(float)
             if df[c].dtype == object:
                 df[c] = df[c].map(_plain)
         return df.sort_values(keys, na_position="first").reset_index(drop=True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from thermograph.plans import reports, steps
+from thermograph.plans import reports, stations, steps
 from thermograph.plans import sql as reference_sql
 
 from helpers import frames_equal
@@ -36,7 +36,7 @@ def duck(folder):
 
 @pytest.mark.parametrize("name", reference_sql.available())
 def test_report_matches_reference_sql(spark, folder, duck, name):
-    job = getattr(reports, name, None) or getattr(steps, name)
+    job = next(getattr(module, name) for module in (reports, steps, stations) if hasattr(module, name))
     got = job(spark, folder).toPandas()
     want = duck.execute(reference_sql.load(name)).df()
     frames_equal(got, want)

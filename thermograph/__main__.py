@@ -51,11 +51,12 @@ def _summary(args) -> None:
 
 
 def _report(args) -> None:
-    from thermograph.plans.views import REPORTS
+    from thermograph.plans.views import JOBS, REPORTS
 
-    if args.name not in REPORTS:
-        raise SystemExit(f"unknown report {args.name!r}; known: {', '.join(sorted(REPORTS))}")
-    job = REPORTS[args.name]
+    jobs = REPORTS | JOBS
+    if args.name not in jobs:
+        raise SystemExit(f"unknown report {args.name!r}; known: {', '.join(sorted(jobs))}")
+    job = jobs[args.name]
     job(_session(), args.data).write.mode(args.write_mode).parquet(args.out)
 
 

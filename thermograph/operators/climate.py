@@ -327,3 +327,19 @@ def century_top_cities(readings: DataFrame, k: int = 10, buckets: int = 64) -> D
     return top_k_with_ties(
         means, ["century"], "avgtemp", k, descending=True, buckets=buckets, bucket_on=["city"]
     ).select("century", "city", "avgtemp", "readings", "rank")
+
+
+def weighted_year_mean(readings: DataFrame, entity: str = "city") -> DataFrame:
+    """Yearly mean weighted by inverse squared uncertainty, and the readings that count.
+
+    Readings without a temperature or without a finite, positive uncertainty are
+    left out. Scaling all uncertainties by one factor changes nothing.
+    """
+    u = F.col("avg_temp_uncertainty").cast("double")
+    weight = 1 / (F.col("u") * F.col("u"))
+    return (
+        readings.where(F.col("avg_temp").isNotNull() & (u > 0) & (u < float("inf")))
+        .select(entity, year_of("dt").alias("year"), "avg_temp", u.alias("u"))
+        .groupBy(entity, "year")
+        .agg((F.sum(F.col("avg_temp") * weight) / F.sum(weight)).alias("avgtemp"), F.count(F.lit(1)).alias("readings"))
+    )

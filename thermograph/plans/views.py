@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from thermograph.plans import landing_jobs, reports
+from thermograph.plans import landing_jobs, reports, stations
 from thermograph.sources import (
     read_city_lines,
     read_city_readings,
@@ -52,9 +52,20 @@ REPORTS.update(
         "malformed_city_lines": landing_jobs.malformed_city_lines,
         "malformed_country_lines": landing_jobs.malformed_country_lines,
         "malformed_line_counts": landing_jobs.malformed_line_counts,
+        "area_weighted_temperature_index": stations.area_weighted_temperature_index,
+        "summary_release_diff": stations.summary_release_diff,
+        "city_year_weighted_mean": stations.city_year_weighted_mean,
     }
 )
 
+# Jobs that write work tables as soon as they are called, so they are no views.
+JOBS = {
+    "station_neighbour_check": stations.station_neighbour_check,
+    "station_record_breaks": stations.station_record_breaks,
+    "missing_temperature_infill": stations.missing_temperature_infill,
+    "station_month_archive": stations.station_month_archive,
+}
+
 
 def register_views(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
     """Create or replace a temporary view per input table and report; returns their names."""

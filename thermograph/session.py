@@ -1,11 +1,11 @@
-"""Session helpers: a sensible local session and the shared work folder."""
+"""Session helpers: a sensible local session, the shared work folder and tables in it."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
@@ -55,3 +55,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """``frame`` written as Parquet to the shared work folder and read back.
+
+    Later steps read the written rows, so lost executors cost no recomputation,
+    numbers assigned before the write stay as they are, and the planner knows
+    the table's size.
+    """
+    path = work_folder(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
