@@ -15,10 +15,13 @@ from thermograph.llm import (
     benchmarks,
     languages,
     near_duplicates,
+    neighbours,
     packing,
     pages,
+    prefixes,
     repeated_lines,
     secrets,
+    spellings,
     syncmers,
     token_files,
 )
@@ -117,3 +120,32 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every place in a document that holds a benchmark item."""
     return benchmarks.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Trie of conversation beginnings, after giving conversations beginnings in common.
+
+    Conversation c starts with the first h turns of conversation c - c % 5 and goes
+    on with its own from there; h is a checksum of c, 0 to 8.
+    """
+    rows = _table(spark, folder, "conversations")
+    turns = stored(prefixes.numbered_turns(rows), "numbered-turns")
+    convs = turns.select("conv_id").distinct()
+    borrowed = F.crc32(F.col("conv_id").cast("string").cast("binary")) % 9
+    convs = stored(convs.select("conv_id", borrowed.alias("h"), (F.col("conv_id") - F.col("conv_id") % 5).alias("from")), "borrowed")
+    own = turns.join(convs, "conv_id").where("place >= h")
+    start = turns.where("place < 8").withColumnRenamed("conv_id", "from").join(convs, "from").where("place < h")
+    columns = ["conv_id", "place", "id", "size"]
+    return prefixes.prefix_tree(own.select(*columns).unionByName(start.select(*columns)), convs.select("conv_id"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding."""
+    rows = _table(spark, folder, "embeddings")
+    return neighbours.nearest_vectors(rows, rows.where("vec_id % 20 = 0"), k=20)
+
+
+def word_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Spelling variants of all words of the documents, known typing errors among them."""
+    words = spellings.count_words(_table(spark, folder, "documents"), least_letters=6, least_count=5, typo_every=199)
+    return spellings.group_spellings(words, times=5)
