@@ -10,8 +10,8 @@ full sets decide.
 * Two sketches that share most of their hashes also share some that stand next
   to each other. Runs of such neighbours get the lists, not single hashes, so
   documents that merely have common phrases never meet.
-* Each list compares its documents with one of them, chosen by its own hash, so
-  a large group, which shares many lists, is compared with many of its members.
+* Each list compares its documents with one of them, the first in an order that
+  all lists share, so a large group is compared with few of its members.
 * Where that leaves a list in several components, its documents are joined once
   more, by the rarest shingles of their full sets. Links inside a component
   change nothing and are skipped.
@@ -256,7 +256,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     lists = stored(_lists(classes), "lists")
     known = classes.groupBy("first").agg(F.first("sketch").alias("sketch"), F.first("n").alias("n"))
 
-    heads = lists.groupBy("hash").agg(F.min_by("node", F.xxhash64("hash", "node")).alias("head"))
+    heads = lists.groupBy("hash").agg(F.min_by("node", F.xxhash64("node")).alias("head"))
     first = lists.join(heads, "hash").where("head <> node")
     first = first.select(F.least("head", "node").alias("a"), F.greatest("head", "node").alias("b")).distinct()
     for side in "ab":
