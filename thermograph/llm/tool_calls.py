@@ -9,6 +9,7 @@ keys and no spaces, so equal exchanges are equal strings.
 from __future__ import annotations
 
 import json
+import math
 from typing import Any
 
 import pandas as pd
@@ -59,8 +60,70 @@ def problem(value: Any, schema: dict[str, Any], path: str = "$") -> str | None:
     return None
 
 
+def _number(text: str) -> int | float:
+    value = float(text)
+    if math.isinf(value):
+        raise ValueError(f"{text} is too large")
+    return int(value) if value.is_integer() and abs(value) < 2**53 else value
+
+
+def _refuse(text: str) -> None:
+    raise ValueError(f"{text} is not JSON")
+
+
+def parsed(text: str) -> Any:
+    """The value of JSON text; whole numbers are integers however they are written."""
+    return json.loads(text, parse_float=_number, parse_constant=_refuse)
+
+
 def canonical(value: Any) -> str:
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+
+
+def ordered_steps(calls: DataFrame) -> DataFrame:
+    """``conv_id``, ``call_id`` and ``step`` of every call that can be ordered.
+
+    ``calls`` has distinct ``conv_id``, ``call_id``, and ``after``, the calls that
+    each waits for. Calls that wait for one other form chains, which shorten by
+    half in every round, however long they are. Only calls that wait for several
+    are then placed step by step.
+    """
+    key = ["conv_id", "call_id"]
+    needs = F.size("after")
+    single = calls.where(needs == 1)
+    longest = single.groupBy("conv_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+    chains = stored(single.select(*key, F.col("after")[0].alias("behind"), F.lit(1).cast("long").alias("distance")), "chains")
+    for _ in range(longest.bit_length()):
+        ahead = chains.select("conv_id", F.col("call_id").alias("behind"), F.col("behind").alias("next"), F.col("distance").alias("more"))
+        chains = stored(
+            chains.join(ahead, ["conv_id", "behind"], "left").select(
+                *key, F.coalesce("next", "behind").alias("behind"),
+                (F.col("distance") + F.coalesce("more", F.lit(0))).alias("distance"),
+            ),
+            "chains",
+        )
+    # What now leads to a call that waits for none or for several has passed no circle.
+    joined = calls.where(needs > 1).select(*key, F.explode("after").alias("needs"))
+    through = chains.select("conv_id", F.col("call_id").alias("needs"), "behind", "distance")
+    joined = stored(
+        joined.join(through, ["conv_id", "needs"], "left").select(
+            *key, F.coalesce("behind", "needs").alias("behind"), (F.coalesce("distance", F.lit(0)) + 1).alias("distance")
+        ),
+        "joined",
+    )
+    placed = stored(calls.where(needs == 0).select(*key, F.lit(0).cast("long").alias("step")), "steps")
+    count, before = (0, -1) if joined.isEmpty() else (placed.count(), -1)
+    while count > before:
+        known = placed.select("conv_id", F.col("call_id").alias("behind"), "step")
+        ready = joined.join(known, ["conv_id", "behind"], "left").groupBy(*key).agg(
+            F.max(F.col("step") + F.col("distance")).alias("step"), F.count("step").alias("n"), F.count(F.lit(1)).alias("all")
+        )
+        fresh = ready.where("n = all").join(placed, key, "left_anti").select(*key, "step")
+        placed = stored(placed.unionByName(fresh), "steps")
+        count, before = placed.count(), count
+    ends = placed.select("conv_id", F.col("call_id").alias("behind"), "step")
+    chained = chains.join(ends, ["conv_id", "behind"]).select(*key, (F.col("step") + F.col("distance")).alias("step"))
+    return placed.unionByName(chained).withColumn("step", F.col("step").cast("int"))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict[str, Any]]) -> DataFrame:
@@ -74,34 +137,28 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     ``step`` orders the calls of a conversation: 0 needs no other result, and
     each call stands one step behind the last that it needs. ``status`` is the
     first that applies: ``cyclic`` (waits for itself or for a call that doesn't
-    exist; no step), ``unknown_tool``, ``invalid`` (arguments), ``unanswered``
-    or ``ok``. Of repeated calls or results with one identifier the smallest
-    counts. Rows without an identifier are left out, as nothing can answer them;
-    other columns are ignored.
+    exist; no step), ``conflicting`` (different calls or results have its
+    identifier; the smallest are shown), ``unknown_tool``, ``invalid``
+    (arguments), ``unanswered`` or ``ok``. Repeated rows count once. Rows without
+    an identifier are left out, as nothing can answer them; other columns are
+    ignored.
     """
     key = ["conv_id", "call_id"]
     named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
-    rest = F.struct("name", "arguments", F.array_sort(F.array_distinct(F.coalesce("after", F.array().cast("array<string>")))).alias("after"))
-    unique = stored(calls.where(named).groupBy(*key).agg(F.min(rest).alias("call")).select(*key, "call.*"), "calls")
-    answers = results.where(named).groupBy(*key).agg(F.min("content").alias("content"))
-
-    waits = unique.select("conv_id", "call_id", F.explode("after").alias("needs"))
-    placed = unique.where(F.size("after") == 0).select(*key, F.lit(0).alias("step"))
-    step, fresh = 0, stored(placed, "steps")
-    placed = fresh
-    waits = stored(waits, "waits")
-    while not fresh.isEmpty():  # a round per step of the longest chain
-        step += 1
-        done = placed.select("conv_id", F.col("call_id").alias("needs"), F.lit(True).alias("done"))
-        ready = waits.join(done, ["conv_id", "needs"], "left").groupBy(*key).agg(F.count("done").alias("n"), F.count(F.lit(1)).alias("all"))
-        fresh = stored(ready.where("n = all").join(placed, key, "left_anti").select(*key, F.lit(step).alias("step")), "steps")
-        placed = placed.union(fresh)
+    after = F.array_sort(F.array_distinct(F.filter(F.coalesce("after", F.array().cast("array<string>")), lambda c: c.isNotNull())))
+    rest = F.struct("name", "arguments", after.alias("after"))
+    unique = calls.where(named).groupBy(*key).agg(F.min(rest).alias("call"), (F.min(rest) != F.max(rest)).alias("differ"))
+    unique = stored(unique.select(*key, "call.*", "differ"), "calls")
+    answers = results.where(named).groupBy(*key).agg(
+        F.min("content").alias("content"), (F.min("content") != F.max("content")).alias("answers_differ")
+    )
+    placed = ordered_steps(unique)
 
     def read(name: str | None, arguments: str | None, content: str | None, call_id: str) -> tuple[str, str | None, str]:
         call: dict[str, Any] = {"id": call_id, "name": name}
         found = None
         try:
-            call["arguments"] = json.loads(arguments or "")
+            call["arguments"] = parsed(arguments or "")
         except (ValueError, RecursionError):
             call["arguments"], found = arguments, "$: not JSON"
         if name in schemas and not found:
@@ -119,6 +176,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
 
     linked = unique.join(answers, key, "left").join(placed, key, "left")
     return linked.withColumn("exchange", exchange("name", "arguments", "content", F.col("call_id").cast("string"))).select(
-        *key, "name", "step", F.when(F.col("step").isNull(), "cyclic").otherwise(F.col("exchange.status")).alias("status"),
+        *key, "name", "step",
+        F.when(F.col("step").isNull(), "cyclic")
+        .when(F.col("differ") | F.coalesce("answers_differ", F.lit(False)), "conflicting")
+        .otherwise(F.col("exchange.status"))
+        .alias("status"),
         "exchange.problem", "exchange.message",
     )
