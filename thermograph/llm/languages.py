@@ -114,18 +114,22 @@ def identify(rows: DataFrame, models: Models, least: float = 0.5) -> DataFrame:
 
     Returns ``id``, ``text_id`` (a hash of the text), ``language``,
     ``probability`` and ``accepted``. A row is rejected if its text has no
-    letter, is in none of the models' languages, or no language reaches ``least``. Missing evidence, be it null or
+    letter, is in none of the models' languages, or no language reaches
+    ``least``; without models all are. Missing evidence, be it null or
     empty, counts as one value of its own. Rows keep their number; equal rows
     get equal results. Other columns are ignored.
     """
-    if not models:
-        raise ValueError("no language model: the labelled rows name no language")
     langs = list(models)
 
     def part(name: str) -> Column:
         return F.lower(F.trim(F.coalesce(F.col(name).cast("string"), F.lit("")))).alias(name)
 
     text = F.col("text").cast("string")
+    if not models:
+        return rows.select(
+            "id", F.xxhash64(text).alias("text_id"), F.lit(None).cast("string").alias("language"),
+            F.lit(None).cast("double").alias("probability"), F.lit(False).alias("accepted"),
+        )
     scored = rows.select(
         "id", F.xxhash64(text).alias("text_id"),
         F.regexp_extract(part("declared"), r"^[a-z]*", 0).alias("declared"), part("suffix"), part("host"),

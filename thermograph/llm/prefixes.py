@@ -121,9 +121,10 @@ def _subtree(size: int, sums: list[int]) -> None:
 
 def _range(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """All nodes of one range of sequences; boundary nodes hold only what is theirs alone."""
-    rows = pd.concat([part for part in parts], ignore_index=True)
-    if rows.empty:
+    found = [part for part in parts if len(part)]
+    if not found:
         return
+    rows = pd.concat(found, ignore_index=True)
     order = sorted(range(len(rows)), key=lambda i: rows["ids"][i].tolist())
     tree, ends, boundary = PrefixTree(), {}, {0}
     for middle in _medians(len(order)):
@@ -162,15 +163,15 @@ def _range(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         "size": tree.size,
     }
     for at in range(0, count, 100_000):
-        part = pd.DataFrame({name: pd.Series(column[at : at + 100_000], dtype=object) for name, column in columns.items()})
-        yield part
+        yield pd.DataFrame({name: pd.Series(column[at : at + 100_000], dtype=object) for name, column in columns.items()})
 
 
 def _merged(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Boundary nodes of all ranges, each once and complete."""
-    rows = pd.concat([part for part in parts], ignore_index=True)
-    if rows.empty:
+    found = [part for part in parts if len(part)]
+    if not found:
         return
+    rows = pd.concat(found, ignore_index=True)
     nodes: dict[bytes, dict[str, Any]] = {}
     for row in rows.to_dict("records"):
         node = nodes.setdefault(row["path"], row | {"sums": [0] * len(_SUMS), "least": []})
