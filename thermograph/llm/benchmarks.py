@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermograph.llm.shared import release_memory
+
 Q = 10
 FOUND = "doc_id long, item_id long, start int, end int, edits int"
 _BITS = 22
@@ -137,6 +139,7 @@ def find_items(docs: DataFrame, items: DataFrame, rate: float = 0.07, block_char
 
 def _searching(index: Index):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in batches:
             found = [
                 (doc_id.as_py(), *hit)

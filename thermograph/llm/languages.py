@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermograph.llm.shared import stored
+from thermograph.llm.shared import release_memory, stored
 
 #: A text counts as this many independent pairs of bytes at most.
 INDEPENDENT = 60
@@ -103,6 +103,7 @@ def _text_scores(text: Column, models: Models) -> Column:
 
     @F.pandas_udf("array<double>")
     def scores(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        release_memory()
         for batch in texts:
             yield pd.Series([score(t) for t in batch], dtype=object)
 

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermograph.llm.components import connected_components
-from thermograph.llm.shared import stored
+from thermograph.llm.shared import release_memory, stored
 
 KEPT = 64
 RUN, SMALL = 4, 15
@@ -102,6 +102,7 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
     """Per document: ``doc_id``, size and digest of its set, and its smallest hashes."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in _small(batches):
             sizes, digests, kept = [], [], []
             for text in batch.column("text"):
@@ -113,6 +114,7 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(kept or [[]]), pa.int64()))
             columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "digest", "sketch"])
+        release_memory()
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return rows.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, sketch array<long>")
@@ -122,9 +124,11 @@ def _sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     """``node`` and its full ``set`` for the documents named in ``nodes``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in _small(batches):
             found = pa.array([shingle_set(t.as_py(), words).view(np.int64) for t in batch.column("text")], kind)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], names=["node", "set"])
+        release_memory()
 
     kind = pa.list_(pa.int64())
     # Once written, the size of the names is known, and while it is small the texts need no shuffle.
@@ -183,8 +187,11 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return 100 * common >= percent * (len(x) + len(y) - common)
 
     @F.pandas_udf("boolean")
-    def linked(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([alike(x, y) for x, y in zip(a, b)], dtype=bool)
+    def linked(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for a, b in parts:
+            yield pd.Series([alike(x, y) for x, y in zip(a, b)], dtype=bool)
+        a = b = None
+        release_memory()
 
     for side in "ab":
         pairs = pairs.join(sets.toDF(side, f"set_{side}"), side)

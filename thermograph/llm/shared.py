@@ -1,22 +1,27 @@
-"""Tables that outlive an executor, and small column helpers."""
+"""Tables that outlive an executor, and small helpers."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import ctypes
+import gc
+
+import pyarrow as pa
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from thermograph.session import work_folder
+from thermograph.llm.tokens import encoder
+from thermograph.session import stored
 
+__all__ = ["release_memory", "stored", "text_or_empty"]
 
-def stored(frame: DataFrame, purpose: str) -> DataFrame:
-    """``frame`` written as Parquet to the shared work folder and read back.
 
-    Later steps read the written rows, so lost executors cost no recomputation
-    and row numbers assigned before the write stay as they are.
-    """
-    path = work_folder(frame.sparkSession, purpose)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+def release_memory() -> None:
+    """Give back what earlier steps left in this Python worker, as workers go from step to step."""
+    encoder.cache_clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc keeps freed memory otherwise
+        trim(0)
 
 
 def text_or_empty(name: str = "text") -> Column:
