@@ -3,6 +3,9 @@
 ``STAGES`` names the stages in order. Each takes ``(spark, docs, folder)``, and
 its result is written before the next reads it. All but the last return
 documents with the columns they came with.
+
+The ids of documents to drop are written before the documents are read again, so
+the planner knows how few they are and needn't shuffle the texts.
 """
 
 from __future__ import annotations
@@ -23,21 +26,21 @@ def readable_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
         F.col("source").alias("host"),
     )
     found = languages.identify(evidence, languages.learn_models(docs))
-    rejected = found.where("NOT accepted").select("id", "text_id").distinct()
+    rejected = stored(found.where("NOT accepted").select("id", "text_id").distinct(), "rejected")
     same = docs["doc_id"].eqNullSafe(rejected["id"]) & F.xxhash64(docs["text"]).eqNullSafe(rejected["text_id"])
     return docs.join(rejected, same, "left_anti")
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares at least 80 % of its runs of five words."""
-    dropped = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
+    dropped = stored(near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id").distinct(), "dropped")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    leaked = benchmarks.find_items(docs, items).select("doc_id").distinct()
+    leaked = stored(benchmarks.find_items(docs, items).select("doc_id").distinct(), "leaked")
     return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
 
 
