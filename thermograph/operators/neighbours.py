@@ -147,15 +147,71 @@ def strongest_breaks(yearly: DataFrame, keys: list[str], least_years: int = 10,
     )
 
 
+def yearly_differences(series: DataFrame, count: int = 10) -> DataFrame:
+    """``site``, ``year`` and ``difference``: the mean of each year's :func:`neighbour_differences`."""
+    year = F.floor(F.col("month") / 12).cast("int")
+    monthly = neighbour_differences(series, count)
+    return monthly.groupBy("site", year.alias("year")).agg(F.avg("difference").alias("difference"))
+
+
 def record_breaks(readings: DataFrame, count: int = 10) -> DataFrame:
     """The year in which each site's record most likely jumped against its neighbours."""
     series = site_series(readings)
-    year = F.floor(F.col("month") / 12).cast("int")
-    yearly = (
-        neighbour_differences(series, count)
-        .groupBy("site", year.alias("year"))
-        .agg(F.avg("difference").alias("difference"))
-    )
-    return strongest_breaks(yearly, ["site"]).join(series.select("site", *SITE), "site").select(
+    return strongest_breaks(yearly_differences(series, count), ["site"]).join(series.select("site", *SITE), "site").select(
         *SITE, "years", "break_year", "shift", "score"
     )
+
+
+def _best_split(differences: np.ndarray, least_years: int = 10, least_side: int = 5) -> tuple[int, float]:
+    """Place and score of the split that :func:`strongest_breaks` finds; a score of 0 without one."""
+    n = len(differences)
+    if n < least_years or np.ptp(differences) <= ROUNDING:
+        return 0, 0.0
+    centred = differences - differences.mean()
+    k = np.arange(least_side, n - least_side + 1)
+    scores = np.cumsum(centred)[k - 1] ** 2 * (1 / k + 1 / (n - k)) / np.mean(centred**2)
+    best = int(np.argmax(scores >= scores.max() * (1 - ROUNDING)))
+    return int(k[best]), float(scores[best])
+
+
+def even_runs(differences: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """The parts of a series, in order, that are left once no split scores above ``threshold``."""
+    done, todo = [], [(0, len(differences))]
+    while todo:
+        start, end = todo.pop()
+        k, score = _best_split(differences[start:end])
+        if score > threshold:
+            todo += [(start, start + k), (start + k, end)]
+        else:
+            done.append((start, end))
+    return sorted(done)
+
+
+def homogenised(readings: DataFrame, threshold: float = 9.0, count: int = 10) -> DataFrame:
+    """Every site's monthly record, raised or lowered run by run to the level of its last run.
+
+    Jumps that moves and new instruments left are found against the ``count``
+    nearest sites, so what the whole region went through stays. Months before a
+    site's first compared year go with its first run; sites that can't be
+    compared stay as they are.
+    """
+
+    def offsets(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("year")
+        years, differences = rows["year"].to_numpy(), rows["difference"].to_numpy()
+        runs = even_runs(differences, threshold)
+        levels = [differences[start:end].mean() for start, end in runs]
+        begins = [int(years[start]) for start, _ in runs]
+        return pd.DataFrame({"site": [rows["site"].iloc[0]], "begins": [begins], "offsets": [[levels[-1] - x for x in levels]]})
+
+    series = site_series(readings)
+    runs = yearly_differences(series, count).groupBy("site").applyInPandas(
+        offsets, "site long, begins array<int>, offsets array<double>"
+    )
+    record = F.inline(F.arrays_zip(F.col("months").alias("month"), F.col("values").alias("avg_temp")))
+    months = series.join(runs, "site", "left").select(*SITE, "begins", "offsets", record.alias("month", "avg_temp"))
+    begun = F.size(F.filter("begins", lambda begin: begin <= F.floor(F.col("month") / 12)))
+    adjustment = F.coalesce(F.element_at("offsets", F.greatest(begun, F.lit(1))), F.lit(0.0))
+    return months.select(*SITE, month_start("month").alias("dt"), "avg_temp", adjustment.alias("adjustment")).withColumn(
+        "adjusted", F.col("avg_temp") + F.col("adjustment")
+    )

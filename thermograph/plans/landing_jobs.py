@@ -19,6 +19,7 @@ from thermograph.operators.ingest import (
     parse_lines,
     rejected_lines,
 )
+from thermograph.operators.recall import file_recall
 from thermograph.operators.summaries import (
     rollup_partials,
     union_summary,
@@ -114,6 +115,11 @@ def temperature_summary_tables(spark: SparkSession, root: str) -> DataFrame:
     return union_summary(tables_from_partials(partials))
 
 
+def landing_file_recall(spark: SparkSession, root: str) -> DataFrame:
+    """For every landing file, what the six tables lose or change if it is withdrawn."""
+    return file_recall(ingest_city_lines(spark, root), ingest_country_lines(spark, root))
+
+
 def run_summary_job(
     spark: SparkSession,
     city_folder: str,

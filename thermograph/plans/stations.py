@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermograph.operators import archive, area_index, climate, infill, neighbours, releases
+from thermograph.operators import analogues, archive, area_index, climate, infill, neighbours, releases
 from thermograph.session import stored
 from thermograph.sources import read_city_readings, read_country_readings
 
@@ -50,3 +50,23 @@ def summary_release_diff(
 def city_year_weighted_mean(spark: SparkSession, root: str) -> DataFrame:
     """Yearly mean per city in which precise readings weigh more."""
     return climate.weighted_year_mean(read_city_readings(spark, root))
+
+
+def homogenised_station_records(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly records without the jumps that moves and new instruments left, written as a table and read back."""
+    return stored(neighbours.homogenised(read_city_readings(spark, root)), "homogenised-records")
+
+
+def regional_heat_events(spark: SparkSession, root: str) -> DataFrame:
+    """Unusually warm spells, each followed across regions and months as one event."""
+    return area_index.heat_events(read_city_readings(spark, root))
+
+
+def warming_rate_influence(spark: SparkSession, root: str) -> DataFrame:
+    """The overall warming rate beside the rate without each site, to see whether it hangs on single ones."""
+    return area_index.rate_influence(read_city_readings(spark, root))
+
+
+def climate_analogues(spark: SparkSession, root: str) -> DataFrame:
+    """For each site, the place whose climate of 1951 to 1980 was most like the climate here from 1991 to 2020."""
+    return analogues.climate_analogues(read_city_readings(spark, root))

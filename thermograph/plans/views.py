@@ -52,6 +52,7 @@ REPORTS.update(
         "malformed_city_lines": landing_jobs.malformed_city_lines,
         "malformed_country_lines": landing_jobs.malformed_country_lines,
         "malformed_line_counts": landing_jobs.malformed_line_counts,
+        "landing_file_recall": landing_jobs.landing_file_recall,
         "area_weighted_temperature_index": stations.area_weighted_temperature_index,
         "summary_release_diff": stations.summary_release_diff,
         "city_year_weighted_mean": stations.city_year_weighted_mean,
@@ -64,6 +65,10 @@ JOBS = {
     "station_record_breaks": stations.station_record_breaks,
     "missing_temperature_infill": stations.missing_temperature_infill,
     "station_month_archive": stations.station_month_archive,
+    "homogenised_station_records": stations.homogenised_station_records,
+    "regional_heat_events": stations.regional_heat_events,
+    "warming_rate_influence": stations.warming_rate_influence,
+    "climate_analogues": stations.climate_analogues,
 }
 
 
