@@ -78,7 +78,7 @@ def test_batch_tokens_name_the_same_instant_in_every_time_zone(monkeypatch):
         time.tzset()
         local = dt.datetime(2024, 1, 5, hour, 30)
         tokens.add(batch_token(local))
-        assert committed_cutoff(batch_token(local)) == local
+        assert committed_cutoff(batch_token(local)) == local.astimezone()
     monkeypatch.undo()
     time.tzset()
     assert len(tokens) == 1

@@ -89,6 +89,32 @@ def test_later_batches_still_merge_after_a_run(spark, scratch):
     assert (r.avgtemp, r.maxtemp, r.mintemp) == (2.0, 3.0, 1.0)
 
 
+def test_no_reading_is_lost_when_clocks_are_set_back(spark, scratch, monkeypatch):
+    import datetime as dt
+    import time
+
+    from thermograph.plans.incremental import merge_load_batches
+
+    def at(hour, minute):
+        return dt.datetime(2025, 10, 26, hour, minute, tzinfo=dt.timezone.utc)
+
+    monkeypatch.setenv("TZ", "Europe/Berlin")
+    time.tzset()
+    try:
+        # Made-up readings for the test: both are loaded between two and three o'clock, local time.
+        loads = [(dt.date(2000, 1, 1), 11.0, "X", at(0, 10)), (dt.date(2000, 1, 1), 9.0, "X", at(1, 0))]
+        city = spark.createDataFrame(loads, "dt date, avg_temp double, city string, loaded_at timestamp")
+        empty = spark.createDataFrame([], "dt date, avg_temp double, country string, loaded_at timestamp")
+        for cutoff in (at(0, 30), at(2, 0), at(2, 0)):
+            store = SummaryStore(spark, os.path.join(scratch, "autumn"), buckets=4)
+            merge_load_batches(store, city, empty, [cutoff])
+        (r,) = store.tables()["cities_year"].collect()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert (r.avgtemp, r.maxtemp, r.mintemp) == (10.0, 11.0, 9.0)
+
+
 def _median_by_hand(values):
     nums = sorted(v for v in values if v == v)
     ordered = nums + [v for v in values if v != v]  # NaN after every number

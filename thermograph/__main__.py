@@ -78,8 +78,7 @@ def _current(args) -> None:
         until = until.replace(tzinfo=dt.timezone.utc)
     session = _session()
     readings = session.read.parquet(args.readings)
-    cutoff = until.astimezone().replace(tzinfo=None)
-    merge_in_load_batches(CurrentReadings(session, args.table), readings, [cutoff])
+    merge_in_load_batches(CurrentReadings(session, args.table), readings, [until])
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -47,8 +47,10 @@ def seasonal_profiles(readings: DataFrame, entity: str = "city") -> DataFrame:
 def fit_climate_clusters(
     readings: DataFrame, k: int = 6, seed: int = 7, entity: str = "city"
 ) -> tuple[DataFrame, list[list[float]]]:
-    """Cluster assignments (with the twelve-month profiles) and the k centres."""
+    """Cluster assignments (with the twelve-month profiles) and the k centres; none without temperatures."""
     profiles = seasonal_profiles(readings, entity)
+    if profiles.isEmpty():
+        return profiles.withColumn("cluster", F.lit(0)), []
     features = VectorAssembler(inputCols=[f"m{m}" for m in MONTHS], outputCol="features").transform(
         profiles
     )

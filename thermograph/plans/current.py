@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermograph.operators.quality import STATION, latest_readings
-from thermograph.plans.incremental import batch_token, committed_cutoff
+from thermograph.plans.incremental import batch_token, committed_cutoff, instant
 from thermograph.sinks.bucketed import BucketedTable
 
 CURRENT_SCHEMA = (
@@ -50,7 +50,7 @@ def merge_in_load_batches(
     first starting at the last committed cutoff."""
     merged = 0
     lower = committed_cutoff(current.table.last_token())
-    for upper in sorted(cutoffs):
+    for upper in sorted(map(instant, cutoffs)):
         if lower is not None and upper <= lower:
             continue
         cond = F.col("loaded_at") < F.lit(upper)
