@@ -6,6 +6,7 @@ import base64
 import hashlib
 import json
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -36,6 +37,28 @@ def test_secrets_are_confirmed_by_structure(spark):
     assert got[6][0].startswith("signed_token:2:") and "key:0:" in got[7][0] and got[8][0].startswith("private_key:0:")
 
 
+def test_public_keys_and_signatures_are_no_secrets():
+    # All keys are made up for the test.
+    number, name, bits = _der(2, b"\x55" * 64), _der(0x30, _der(6, b"\x2a\x03")), _der(3, b"\0" + b"\x55" * 64)
+    ssh = b"".join(len(part).to_bytes(4, "big") + part for part in (b"ssh-ed25519", b"\x55" * 32))
+    public = [number * 2, name + bits, _der(0x30, number) + name + bits, number * 3]
+    for data in (ssh, *(_der(0x30, body) for body in public)):
+        assert secrets.find_secrets(f"see {base64.b64encode(data).decode()} end") == []
+    octets, version = _der(4, b"\x55" * 40), _der(2, b"\0")
+    for body in (version + name + octets, _der(2, b"\1") + octets, name + octets, version + number * 8):
+        assert [s[0] for s in secrets.find_secrets(f"see {base64.b64encode(_der(0x30, body)).decode()} end")] == ["key"]
+
+
+def test_signed_tokens_behind_other_characters_and_in_long_runs():
+    # Made-up tokens for the test.
+    header = base64.urlsafe_b64encode(b'{"alg":"HS256"}').decode().rstrip("=")
+    token = f"{header}.e30.c2ln"
+    assert secrets.find_secrets(f"a.b.x{token}.{token}") == [("signed_token", 5, 5 + len(token)), ("signed_token", 6 + len(token), 6 + 2 * len(token))]
+    begun = time.perf_counter()
+    assert secrets.find_secrets("eyJ" * 400_000) == []
+    assert time.perf_counter() - begun < 5
+
+
 def test_fingerprints_compare_each_document_with_its_successor(spark):
     rng = random.Random(2)
     texts = [" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n)) for n in (80, 200, 3, 120)]

@@ -1,35 +1,5 @@
-"""Connected components of large graphs by repeated star contraction."""
+"""Connected components of large graphs."""
 
-from __future__ import annotations
+from thermograph.operators.components import connected_components
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from thermograph.llm.shared import stored
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (the smallest node it reaches) for every node with a link.
-
-    ``links`` has the long columns ``a`` and ``b``. Each round hangs the larger
-    neighbours of every node on its smallest neighbour, then the smaller ones,
-    until each component is one star. Minima are aggregated before the join, so
-    no node's neighbours are gathered in one place.
-    """
-    edges = stored(
-        links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links"
-    )
-    before = None
-    while True:
-        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = stored(small.where("u <> v").union(least.select("u", F.col("m").alias("v"))).distinct(), "links")
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
-                edges.select("v", "v").distinct()
-            )
-        before = now
+__all__ = ["connected_components"]

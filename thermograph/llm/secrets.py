@@ -3,7 +3,7 @@
 Three patterns find likely credentials as they stand: values assigned to
 telling names, cloud access keys and long hexadecimal strings. Beyond these,
 long base64 or hexadecimal strings are decoded and reported only where the
-bytes parse: a key whose nested lengths add up to the whole, or a signed token
+bytes parse: a private key whose nested lengths add up to the whole, or a signed token
 whose header names its algorithm.
 """
 
@@ -31,7 +31,8 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]*)-----END \1-----")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 _LONG_HEX = re.compile(r"[0-9A-Fa-f]{64,}")
-_SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
+# Starts only where a run of its characters starts, so long runs are read once.
+_SIGNED = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]++)(?=\.[A-Za-z0-9_-]++\.([A-Za-z0-9_-]++))")
 
 
 def _classes(characters: str) -> bytes:
@@ -66,24 +67,31 @@ def _element(data: bytes, at: int) -> tuple[int, int, int] | None:
 
 
 def is_key(data: bytes) -> bool:
-    """Whether ``data`` is one whole DER or OpenSSH key, by its nested lengths."""
+    """Whether ``data`` is one whole private key, by its nested lengths and the order of its fields.
+
+    Public keys, certificates and signatures have the same encoding but none of
+    these orders: a version and the key's octets, with or without the name of
+    its algorithm before them; a version and two or more numbers; or an
+    algorithm and encrypted octets.
+    """
     if data.startswith(b"openssh-key-v1\0"):
         return len(data) > 15 + 4 and int.from_bytes(data[15:19], "big") <= len(data) - 19
-    if re.match(rb"\0\0\0[\x07-\x30](ssh-|ecdsa-|sk-)", data):
-        at, fields = 0, 0
-        while at + 4 <= len(data):
-            at, fields = at + 4 + int.from_bytes(data[at : at + 4], "big"), fields + 1
-        return at == len(data) and fields >= 2
     outer = _element(data, 0)
     if not outer or outer[0] != 0x30 or outer[2] != len(data) or len(data) < 32:
         return False
-    at, fields = outer[1], 0
+    at, tags, version = outer[1], [], b""
     while at < len(data):
         inner = _element(data, at)
-        if not inner or inner[0] not in (0x02, 0x03, 0x04, 0x30, 0xA0, 0xA1):
+        if not inner:
             return False
-        at, fields = inner[2], fields + 1
-    return fields >= 2
+        version = version if tags else data[inner[1] : inner[2]]
+        at = inner[2]
+        tags.append(inner[0])
+    if tags == [0x30, 0x04]:
+        return True
+    if tags[0] != 0x02 or version not in (b"\0", b"\1"):
+        return False
+    return tags[1:2] == [0x04] or tags[1:3] == [0x30, 0x04] or (len(tags) >= 3 and set(tags[:3]) == {0x02})
 
 
 def is_token_header(text: str) -> bool:
@@ -95,6 +103,16 @@ def is_token_header(text: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
+def _signed_tokens(text: str) -> Iterator[tuple[int, int]]:
+    """Three dotted parts of which the first is a header, perhaps behind other characters."""
+    done = 0
+    for m in _SIGNED.finditer(text):
+        skipped = m[1].find("eyJ")
+        if skipped >= 0 and m.start() >= done and is_token_header(m[1][skipped:]):
+            done = m.end(2)
+            yield m.start() + skipped, done
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) in code points, by start and then by kind."""
     if not text:
@@ -118,16 +136,12 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
             if len(m[0]) % 2 == 0 and is_key(bytes.fromhex(m[0]))
         ]
     if "eyJ" in text:
-        found += [
-            (m.start(), 5, "signed_token", m.end())
-            for m in _SIGNED.finditer(text)
-            if is_token_header(m[0].partition(".")[0])
-        ]
+        found += [(start, 5, "signed_token", end) for start, end in _signed_tokens(text)]
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 
 def secret_spans(text: Column) -> Column:
-    """All credential spans of a text column; null and empty texts have none."""
+    """All credential spans of a text column; null and empty texts have none, repeated texts the same."""
 
     @F.pandas_udf(SPANS)
     def spans(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
