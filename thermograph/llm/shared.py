@@ -2,17 +2,39 @@
 
 from __future__ import annotations
 
+import contextlib
 import ctypes
 import gc
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from thermograph.llm.tokens import encoder
 from thermograph.session import stored
 
-__all__ = ["release_memory", "stored", "text_or_empty"]
+__all__ = ["release_memory", "small_batches", "stored", "text_or_empty"]
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextlib.contextmanager
+def small_batches(spark: SparkSession, size: str = "4m") -> Iterator[None]:
+    """Jobs started meanwhile hand texts to Python a few MB at a time.
+
+    Batches are counted in rows otherwise, however long the texts, and an
+    executor holds several copies of each.
+    """
+    before = spark.conf.get(_BATCH_BYTES, None)
+    spark.conf.set(_BATCH_BYTES, size)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_BATCH_BYTES)
+        else:
+            spark.conf.set(_BATCH_BYTES, before)
 
 
 def release_memory() -> None:
