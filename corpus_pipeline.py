@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermograph.llm import benchmarks, languages, near_duplicates, packing, secrets
-from thermograph.llm.shared import stored
+from thermograph.llm.shared import small_batches, stored
 
 
 def readable_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,21 +26,25 @@ def readable_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
         F.col("source").alias("host"),
     )
     found = languages.identify(evidence, languages.learn_models(docs))
-    rejected = stored(found.where("NOT accepted").select("id", "text_id").distinct(), "rejected")
+    with small_batches(spark):
+        rejected = stored(found.where("NOT accepted").select("id", "text_id").distinct(), "rejected")
     same = docs["doc_id"].eqNullSafe(rejected["id"]) & F.xxhash64(docs["text"]).eqNullSafe(rejected["text_id"])
     return docs.join(rejected, same, "left_anti")
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares at least 80 % of its runs of five words."""
-    dropped = stored(near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id").distinct(), "dropped")
+    with small_batches(spark):
+        groups = near_duplicates.near_duplicates(docs)
+        dropped = stored(groups.where("NOT kept").select("doc_id").distinct(), "dropped")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    leaked = stored(benchmarks.find_items(docs, items).select("doc_id").distinct(), "leaked")
+    with small_batches(spark):
+        leaked = stored(benchmarks.find_items(docs, items).select("doc_id").distinct(), "leaked")
     return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
 
 
