@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermograph.functions.periods import year_of
+from thermograph.streaming.landing import BYTES_PER_BATCH
 from thermograph.streaming.store import KeyedTable
 
 
@@ -44,19 +45,19 @@ def start_yearly_stream(
     entity: str,
     table_folder: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    bytes_per_batch: int = BYTES_PER_BATCH,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream over Parquet reading files landing in ``source``.
 
-    Files are taken oldest first, ``files_per_batch`` per micro-batch.  The
+    Files are taken oldest first, ``bytes_per_batch`` in all per micro-batch.  The
     updated rows of each micro-batch replace their keys in the table at
     ``table_folder``; a replayed micro-batch rewrites the same rows, so the
     table is exact after a restart.
     """
     readings = (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(f"{source.rstrip('/')}/*")
     )
     table = KeyedTable(spark, table_folder, [entity, "year"], yearly_schema(entity))
