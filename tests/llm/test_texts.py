@@ -8,6 +8,8 @@ import json
 import random
 import time
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from thermograph.llm import languages, pages, secrets, syncmers, tool_calls
@@ -78,6 +80,22 @@ def test_fingerprints_compare_each_document_with_its_successor(spark):
     assert syncmers.compare_neighbours(docs.where("false")).count() == 0
 
 
+def test_languages_are_found_a_few_megabytes_at_a_time(spark):
+    models = {"en": np.full(1 << 16, -11.0, np.float32)}
+
+    @F.pandas_udf("string")
+    def batch_size(pages: pd.Series) -> pd.Series:
+        return pages.map(lambda page: f"{len(pages)} {page[:9]}")
+
+    # Made-up texts of 10 kB in one partition, 30 MB in all.
+    rows = spark.range(3000, numPartitions=1).select("id", F.repeat(F.lit("some words"), 1000).alias("page"))
+    empty = [F.lit("").alias(name) for name in ("declared", "suffix", "host")]
+    found = languages.identify(rows.select("id", batch_size("page").alias("text"), *empty), models)
+    sizes = rows.select(F.xxhash64(F.lit("3000 some word")).alias("text_id")).limit(1)
+    assert found.count() == 3000
+    assert found.join(sizes, "text_id").count() == 0  # no batch held all of them
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"aa": ["thing", "with", "that", "shore"], "bb": ["über", "nicht", "schön", "zwei"]}
     rng = random.Random(3)

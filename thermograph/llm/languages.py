@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermograph.llm.shared import release_memory, stored
+from thermograph.llm.shared import release_memory, small_batches, stored
 
 #: A text counts as this many independent pairs of bytes at most.
 INDEPENDENT = 60
@@ -57,7 +57,8 @@ def learn_models(labelled: DataFrame, per_language: int = 2_000) -> Models:
             yield pd.DataFrame({"lang": lang, "pair": pairs, "n": total[pairs]})
 
     found = rows.where(chosen).mapInPandas(count_pairs, "lang string, pair int, n long").groupBy("lang", "pair")
-    table = found.agg(F.sum("n").alias("n")).toPandas()  # at most 65536 rows a language
+    with small_batches(labelled.sparkSession):
+        table = found.agg(F.sum("n").alias("n")).toPandas()  # at most 65536 rows a language
     models = {}
     for lang, part in table.groupby("lang"):
         total = np.full(1 << 16, 0.5)
@@ -142,7 +143,8 @@ def identify(rows: DataFrame, models: Models, least: float = 0.5) -> DataFrame:
         return F.transform(odds, lambda x: x / F.aggregate(odds, F.lit(0.0), lambda a, b: a + b))
 
     scored = scored.withColumn("readable", F.array_min("scores") < 0)
-    scored = stored(scored.withColumn("shares", shares(F.col("scores"))), "language-scores")
+    with small_batches(rows.sparkSession):  # texts may be long, and so may the pages they come from
+        scored = stored(scored.withColumn("shares", shares(F.col("scores"))), "language-scores")
     believed = scored.where("readable")
     sums = [F.sum(F.col("shares")[i]).alias(f"p{i}") for i in range(len(langs))]
     whole = believed.agg(*sums).first()

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermograph.llm.shared import small_batches
+
 #: Elements whose text is never page text.
 _HIDDEN = {"script", "style", "noscript", "template", "svg", "iframe", "object", "textarea", "select", "button", "title"}
 #: Elements that read up to their own end tag, whatever stands in between.
@@ -159,7 +161,9 @@ def learn_weights(pages: DataFrame, sample_rows: int = 20_000) -> dict[str, floa
     share = min(1.0, sample_rows / total) if total else 0.0
     sample = labelled.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < int(share * 1_000_000))
     counts = sample.mapInPandas(count, "feature string, inside boolean, n long").groupBy("feature", "inside")
-    seen = {(r["feature"], r["inside"]): r["n"] for r in counts.agg(F.sum("n").alias("n")).collect()}  # a few features
+    with small_batches(pages.sparkSession):
+        rows = counts.agg(F.sum("n").alias("n")).collect()  # a few features
+    seen = {(r["feature"], r["inside"]): r["n"] for r in rows}
     weights = dict(PRIOR)
     for feature in PRIOR:
         inside, outside = seen.get((feature, True), 0), seen.get((feature, False), 0)
