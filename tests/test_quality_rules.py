@@ -4,8 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
-from thermograph.operators.quality import conflicting_readings, late_readings, latest_readings
+from thermograph.operators.quality import (
+    conflicting_readings,
+    late_readings,
+    latest_readings,
+    year_coverage,
+)
 from thermograph.schemas import CITY_READINGS
 
 NAN = float("nan")
@@ -74,3 +80,22 @@ def test_conflicts_count_nan_as_a_value(spark):
     assert set(got) == {2, 3}
     assert got[2]["values"] == 2 and got[2].low == 1.0 and math.isnan(got[2].high) and got[2].rows == 3
     assert (got[3]["values"], got[3].low, got[3].high, got[3].rows) == (2, 1.0, 1.5, 2)
+
+
+def _exchanged_keys(df):
+    """Keys by which the plan deals rows, without their numbers."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [re.sub(r"#\d+", "", keys) for keys in re.findall(r"hashpartitioning\((.*), \d+\)", plan)]
+
+
+def test_coverage_counts_months_within_one_group_a_year(spark):
+    rows = [
+        ((2000, 1, 1), 1.0, None, "A", "X", 1),
+        ((2000, 1, 1), 2.0, None, "A", "X", 2),
+        ((2000, 12, 1), NAN, None, "A", "Y", 1),
+        ((2000, 5, 1), None, None, "A", "X", 1),
+        ((2001, 5, 1), None, None, "A", "X", 1),
+    ]
+    found = year_coverage(_frame(spark, rows))
+    assert _exchanged_keys(found) == ["city, year"]  # months are no groups of their own
+    assert sorted(map(tuple, found.collect())) == [("A", 2000, 4, 3, 2), ("A", 2001, 1, 0, 0)]
