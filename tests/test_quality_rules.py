@@ -10,6 +10,7 @@ from thermograph.operators.quality import (
     conflicting_readings,
     late_readings,
     latest_readings,
+    station_gaps,
     year_coverage,
 )
 from thermograph.schemas import CITY_READINGS
@@ -99,3 +100,18 @@ def test_coverage_counts_months_within_one_group_a_year(spark):
     found = year_coverage(_frame(spark, rows))
     assert _exchanged_keys(found) == ["city, year"]  # months are no groups of their own
     assert sorted(map(tuple, found.collect())) == [("A", 2000, 4, 3, 2), ("A", 2001, 1, 0, 0)]
+
+
+def test_gaps_within_and_between_years(spark):
+    months = [(2000, 1), (2000, 1), (2000, 4), (2002, 4), (2002, 5), (2003, 6)]
+    rows = [((y, m, 1), 1.0, None, "A", None, 1) for y, m in months]
+    rows += [((2001, 3, 1), None, None, "A", None, 1), ((2010, 1, 1), 1.0, None, "B", None, 1)]
+    readings = _frame(spark, rows)
+
+    def found(least):
+        return sorted((r.gap_start, r.gap_end, r.missing_months) for r in station_gaps(readings, least).collect())
+
+    between = (dt.date(2000, 5, 1), dt.date(2002, 3, 1), 23)
+    assert found(13) == [between]
+    assert found(2) == [(dt.date(2000, 2, 1), dt.date(2000, 3, 1), 2), between, (dt.date(2002, 6, 1), dt.date(2003, 5, 1), 12)]
+    assert "city, country, latitude, longitude, year" in _exchanged_keys(station_gaps(readings))
