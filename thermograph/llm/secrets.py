@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from thermograph.llm.shared import release_memory
+
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 PATTERN_KINDS = ("assign", "access", "hex")
 
@@ -166,6 +168,7 @@ def redacted(text: Column, mark: str = "[REDACTED]") -> Column:
 
     @F.pandas_udf("string")
     def cleaned(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        release_memory()
         for batch in texts:
             yield batch.map(clean, na_action="ignore")
 
