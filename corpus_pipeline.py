@@ -50,14 +50,16 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with credentials masked in their texts."""
-    clean = docs.withColumn("text", secrets.redacted(F.col("text")))
+    with small_batches(spark):
+        clean = stored(docs.withColumn("text", secrets.redacted(F.col("text"))), "masked")
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents, placed in sequences of 2048."""
     pieces = packing.cut_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return packing.pack(pieces)
+    with small_batches(spark):
+        return packing.pack(pieces)
 
 
 STAGES = [

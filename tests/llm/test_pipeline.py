@@ -58,3 +58,18 @@ def test_no_documents(spark, data_root, scratch):
     for name in ("documents", "benchmark"):
         spark.read.parquet(f"{source}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_texts_to_mask_and_to_pack_go_to_python_in_small_batches(spark, data_root, monkeypatch):
+    sizes, write = [], corpus_pipeline.stored
+
+    def noted(frame, purpose):
+        sizes.append(spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch"))
+        return write(frame, purpose)
+
+    monkeypatch.setattr(corpus_pipeline, "stored", noted)
+    monkeypatch.setattr(corpus_pipeline.packing, "stored", noted)
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet")).limit(5)
+    corpus_pipeline.without_secrets(spark, docs, "")
+    corpus_pipeline.packed(spark, docs, "")
+    assert [size.lower() for size in sizes] == ["4m", "4m"]

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermograph.llm.shared import stored
+from thermograph.llm.shared import release_memory, stored
 from thermograph.llm.tokens import encoder, id_runs
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -35,6 +35,7 @@ def cut_documents(docs: DataFrame, vocabulary_file: str, end_id: int = 1, max_to
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         coder = encoder(vocabulary_file)
         for batch in batches:
             keys = batch.column("doc_id")
@@ -54,6 +55,9 @@ def cut_documents(docs: DataFrame, vocabulary_file: str, end_id: int = 1, max_to
                     ],
                     names=["doc_id", "start", "length", "doc_tokens", "ids"],
                 )
+            release_memory(encoders=False)
+        del coder
+        release_memory()  # idle workers would keep an encoder each
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
 
