@@ -80,6 +80,25 @@ def test_passages_go_to_the_word_wherever_they_begin(spark):
     assert got[7].text == "so "
 
 
+def test_texts_are_cut_into_units_once(spark, monkeypatch):
+    made, cut = spark.sparkContext.accumulator(0), repeated_lines._digests
+
+    def counted(*given):
+        def count(batches):
+            for batch in batches:
+                made.add(batch.num_rows)
+                yield batch
+
+        units = cut(*given)
+        return units.mapInArrow(count, units.schema)
+
+    monkeypatch.setattr(repeated_lines, "_digests", counted)
+    line = "one two three four five six seven eight nine"
+    docs = spark.createDataFrame([(i, f"{line}\n{line} {i}") for i in range(10)], "doc_id long, text string")
+    assert len(repeated_lines.remove_repeated(docs).where("removed IS NOT NULL").collect()) == 9
+    assert made.value == 20
+
+
 def test_items_are_found_with_edits_and_nowhere_else(spark):
     rng = random.Random(5)
 

@@ -27,7 +27,8 @@ from thermograph.llm.shared import stored
 
 #: Words of an anchor.
 ANCHOR = 16
-_DROPPED = re.compile(r"[\W_]")
+#: What becomes a space; spaces, the most frequent of them, are spaces already.
+_DROPPED = re.compile(r"[^\w ]|_")
 #: A word with the punctuation behind it.
 _WORD = re.compile(r"[^\W_]+(?:_|[^\w\s])*")
 UNITS = {
@@ -137,8 +138,9 @@ def _passages(rows: DataFrame, anchors: DataFrame, passage_words: int) -> DataFr
             for at in range(0, len(batch), 500):
                 found = []
                 for row in batch.slice(at, 500).to_pylist():
-                    spans = [m.span() for m in _WORD.finditer(row["text"])]
-                    for word, word_end in _equal_runs(row["text"], row["first_text"], row["places"], passage_words):
+                    runs = _equal_runs(row["text"], row["first_text"], row["places"], passage_words)
+                    spans = [m.span() for m in _WORD.finditer(row["text"])] if runs else []
+                    for word, word_end in runs:
                         start, end = spans[word][0], spans[word_end - 1][1]
                         found.append((row["doc_id"], row["text_id"], start, end, row["first_doc_id"], word, word_end))
                 columns = list(zip(*found)) or [()] * 7
@@ -190,7 +192,8 @@ def remove_repeated(docs: DataFrame, unit: str = "line", min_words: int = 8, pas
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn(
         "text_id", F.xxhash64("text")
     )
-    units = _digests(rows, unit, min_words, passage_words)
+    # Written once: they are read to count them, and again to find the repeated ones.
+    units = stored(_digests(rows, unit, min_words, passage_words), "units")
     place = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_id", "start")
     # Only digests that more than one place has go on.
     groups = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
