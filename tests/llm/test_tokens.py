@@ -7,9 +7,10 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from thermograph.llm import packing, token_files
+from thermograph.llm import packing, token_files, tokens
 
 TEXTS = [
     None, "", " ", "One word.", "two  spaces and\ttabs \n next,line.\n\nNew paragraph. ", "dots... and,commas, e.g. 3.14",
@@ -84,3 +85,26 @@ def test_token_files_give_back_all_documents_in_order(spark, docs, scratch):
     for row in rows:
         assert row.start == start and len(row.ids) == 4 * row.n_tokens
         start += row.n_tokens
+
+
+@pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_of_letters_share_calls_and_keep_their_ids(vocabulary):
+    coder = tokens.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary))
+    library, given = coder.tokenizer, []
+
+    class Counted:
+        def __getattr__(self, name):
+            def call(texts, **options):
+                given.extend(texts)
+                return getattr(library, name)(texts, **options)
+
+            return call
+
+    coder.tokenizer = Counted()
+    draw = random.Random(5)
+    words = ["".join(draw.choices("abcdeXYZ", k=draw.randint(1, 12))) for _ in range(3000)]
+    text = " ".join(words) + " it's 0 a0 00b x-0 caf\u00e9 0.5, end."
+    (_, ids, bounds), = coder.encode(pa.array([text, None, "0"]), 1)
+    expected = [library.encode(t, add_special_tokens=False).ids + [1] for t in (text, "", "0")]
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == expected
+    assert len(given) < 100

@@ -24,7 +24,10 @@ _CUT = re.compile(r"(?= [^\s\x1c-\x1f])")
 _UNEVEN = (
     r" ([\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|$)|\x01"
 )
-_SLICE_BYTES = 2_000_000
+# Such words can stand in one text with digits between them: no letter joins a digit's token.
+_LETTERS = re.compile(r" ?[A-Za-z]+")
+_BETWEEN = "0"
+_SLICE_BYTES = 1_000_000
 _AT_ONCE = 5_000
 
 
@@ -38,6 +41,8 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(vocabulary_file)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.vocabulary_size = self.tokenizer.get_vocab_size()
+        between = self.tokenizer.encode(_BETWEEN, add_special_tokens=False).ids
+        self.between = between[0] if len(between) == 1 else -1
         self.remembered = remembered
         self.slots: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
@@ -85,21 +90,39 @@ class TextEncoder:
             self._forget()
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
+    def _encode_words(self, words: list[str], at_once: int = _AT_ONCE) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words and how many each has."""
+        encoded = [
+            e.ids
+            for at in range(0, len(words), at_once)  # the library's results are large until reduced to ids
+            for e in self.tokenizer.encode_batch_fast(words[at : at + at_once], add_special_tokens=False)
+        ]
+        counts = np.fromiter(map(len, encoded), np.int64, len(words))
+        return np.fromiter(chain.from_iterable(encoded), np.uint32, int(counts.sum())), counts
+
+    def _encode_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """``_encode_words`` for words of letters, in half the time: many share a call's fixed cost."""
+        texts = [_BETWEEN.join([*words[at : at + 100], ""]) for at in range(0, len(words), 100)]
+        ids, _ = self._encode_words(texts, _AT_ONCE // 100)
+        ends = np.flatnonzero(ids == self.between)
+        if len(ends) != len(words):
+            return self._encode_words(words)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
     def _slots(self, words: list[str]) -> np.ndarray:
         new = [w for w in words if w not in self.slots]
-        if new:
-            encoded = [
-                e.ids
-                for at in range(0, len(new), _AT_ONCE)  # the library's results are large until reduced to ids
-                for e in self.tokenizer.encode_batch(new[at : at + _AT_ONCE], add_special_tokens=False)
-            ]
-            counts = np.fromiter(map(len, encoded), np.int64, len(new))
-            flat = np.fromiter(chain.from_iterable(encoded), np.uint32, int(counts.sum()))
+        for part, encoded in (
+            ([w for w in new if _LETTERS.fullmatch(w)], self._encode_letters),
+            ([w for w in new if not _LETTERS.fullmatch(w)], self._encode_words),
+        ):
+            if not part:
+                continue
+            flat, counts = encoded(part)
             known = len(self.slots)
-            self.slots.update(zip(new, range(known, known + len(new))))
+            self.slots.update(zip(part, range(known, known + len(part))))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
             self.counts = np.concatenate([self.counts, counts])
-            self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
+            self.uses = np.concatenate([self.uses, np.zeros(len(part), np.int64)])
             self.ids = np.concatenate([self.ids, flat])
         slots = np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
         self.uses[slots] += 1
