@@ -108,3 +108,27 @@ def test_words_of_letters_share_calls_and_keep_their_ids(vocabulary):
     expected = [library.encode(t, add_special_tokens=False).ids + [1] for t in (text, "", "0")]
     assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == expected
     assert len(given) < 100
+
+
+@pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_accents_and_marks_after_words_cost_no_calls_of_their_own(vocabulary):
+    coder = tokens.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary))
+    library, given = coder.tokenizer, []
+
+    class Counted:
+        def __getattr__(self, name):
+            def call(texts, **options):
+                given.extend(texts)
+                return getattr(library, name)(texts, **options)
+
+            return call
+
+    coder.tokenizer = Counted()
+    draw = random.Random(6)
+    # Made-up words, many of them with marks behind them.
+    words = ["".join(draw.choices("abc\u00e9\u00fc\u00d1\u00df", k=draw.randint(1, 12))) for _ in range(3000)]
+    text = " ".join(w + draw.choice(["", "", "!!", "$$$", ")", "-x", "]{", "'s", "=\u0338"]) for w in words[:2000])
+    text += " " + " ".join(w + draw.choice(["", "&&&", ":", "?"]) for w in words[2000:])
+    (_, ids, _), = coder.encode(pa.array([text]), 1)
+    assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 1]
+    assert len(given) < 400

@@ -2,9 +2,9 @@
 
 Both supported pre-tokenisers (byte-level, and words with white space
 dropped) always end a word before a space that a non-space character follows,
-and between a letter and a full stop or comma. A text is therefore cut there,
-every distinct piece is encoded once by the library, and the ids are put
-together in order.
+and between a letter and a punctuation mark other than an apostrophe. A text is
+therefore cut there, every distinct piece is encoded once by the library, and the
+ids are put together in order.
 """
 
 from __future__ import annotations
@@ -25,8 +25,10 @@ _UNEVEN = (
     r" ([\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|$)|\x01"
 )
 # Such words can stand in one text with digits between them: no letter joins a digit's token.
-_LETTERS = re.compile(r" ?[A-Za-z]+")
+_LETTERS = re.compile(r" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
 _BETWEEN = "0"
+# An apostrophe can begin a word's ending, such as 's.
+_BEFORE_MARK = r"(\pL)([!-&(-/:-@\[-`{-~])"
 _SLICE_BYTES = 1_000_000
 _AT_ONCE = 5_000
 
@@ -76,12 +78,12 @@ class TextEncoder:
             pieces = pa.array([_CUT.split(t) for t in texts.to_pylist()], pa.large_list(pa.large_string()))
         else:
             marked = pc.replace_substring(texts, " ", "\x01 ")
-            marked = pc.replace_substring_regex(marked, r"(\pL)([.,])", "\\1\x01\\2")
+            marked = pc.replace_substring_regex(marked, _BEFORE_MARK, "\\1\x01\\2")
             marked = pc.replace_substring_regex(marked, r"([.,])\n(\pL)", "\\1\x01\n\x01\\2")
             pieces = pc.split_pattern(marked, "\x01")
         cuts = pieces.offsets.to_numpy()
         coded = pieces.flatten().dictionary_encode()
-        slots = self._slots(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        slots = self._slots(coded.dictionary.to_numpy(zero_copy_only=False).tolist())[coded.indices.to_numpy()]
         counts = self.counts[slots]
         ends = np.concatenate([[0], np.cumsum(counts)])
         ids = self.ids[_runs(self.starts[slots], counts)]
@@ -110,11 +112,12 @@ class TextEncoder:
         return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
     def _slots(self, words: list[str]) -> np.ndarray:
-        new = [w for w in words if w not in self.slots]
-        for part, encoded in (
-            ([w for w in new if _LETTERS.fullmatch(w)], self._encode_letters),
-            ([w for w in new if not _LETTERS.fullmatch(w)], self._encode_words),
-        ):
+        letters: list[str] = []
+        others: list[str] = []
+        for word in words:
+            if word not in self.slots:
+                (letters if _LETTERS.fullmatch(word) else others).append(word)
+        for part, encoded in ((letters, self._encode_letters), (others, self._encode_words)):
             if not part:
                 continue
             flat, counts = encoded(part)
