@@ -49,6 +49,21 @@ def test_packed_pieces_hold_every_id_once_without_gaps(spark, docs):
     assert max(filled.values()) <= 2048 and sorted(filled) == list(range(len(filled)))
 
 
+def test_places_are_found_without_shuffling_the_ids(spark):
+    draw = random.Random(2)
+    rows = [(i, draw.randint(1, 9), bytes([i % 256])) for i in range(2000)]
+    packed = packing.pack(spark.createDataFrame(rows, "doc_id long, length long, ids binary").repartition(7), max_tokens=16)
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan and "hashpartitioning" not in plan
+    found = packed.collect()
+    assert sorted((r.doc_id, r.length, bytes(r.ids)) for r in found) == rows
+    filled = {}
+    for r in sorted(found, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == filled.get(r.sequence_id, 0)
+        filled[r.sequence_id] = r.offset + r.length
+    assert max(filled.values()) <= 16 and sorted(filled) == list(range(len(filled)))
+
+
 def test_patterns_place_every_length_with_little_padding():
     rng = random.Random(1)
     histogram = {n: rng.randrange(1, 400) for n in range(1, 101)}
@@ -69,6 +84,14 @@ def test_assembled_sequences_are_padded(spark, docs):
         assert len(row.ids) == 4 * 2048 and sum(row.lengths) == row.n_tokens
 
 
+def test_numbers_of_removed_pieces_are_not_packed_by(spark, docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.cut_documents(docs.coalesce(1), path).where("start > 0 OR doc_id <> 0")
+    with pytest.raises(ValueError, match="drop"):
+        packing.pack(pieces)
+    assert packing.pack(pieces.drop(*packing.NUMBERS)).count() == pieces.count()
+
+
 def test_no_documents_give_no_sequences(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert packing.pack(packing.cut_documents(docs.where("false"), path)).count() == 0

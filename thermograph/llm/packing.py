@@ -16,13 +16,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermograph.llm.shared import release_memory, stored
-from thermograph.llm.tokens import encoder, id_runs
+from thermograph.llm.tokens import earlier_equal, encoder, id_runs
 
-PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
+PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, pack_part int, pack_rank long"
+NUMBERS = ["pack_part", "pack_rank"]
 
 
 def cut_documents(docs: DataFrame, vocabulary_file: str, end_id: int = 1, max_tokens: int = 2048) -> DataFrame:
@@ -32,11 +34,13 @@ def cut_documents(docs: DataFrame, vocabulary_file: str, end_id: int = 1, max_to
     ``length``, ``doc_tokens`` (with the end id) and ``ids`` (little-endian
     unsigned 32-bit). A null or empty text is a document of the end id alone;
     repeated rows are documents of their own; other columns are ignored.
+    ``pack_part`` and ``pack_rank`` number pieces of equal length for ``pack``.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
         coder = encoder(vocabulary_file)
+        part, seen = TaskContext.get().partitionId(), np.zeros(max_tokens + 1, np.int64)
         for batch in batches:
             keys = batch.column("doc_id")
             for first, ids, bounds in coder.encode(batch.column("text"), end_id):
@@ -52,8 +56,10 @@ def cut_documents(docs: DataFrame, vocabulary_file: str, end_id: int = 1, max_to
                         pa.array(lengths),
                         pa.array(totals[rows]),
                         id_runs(ids, np.concatenate([bounds[rows] + starts, bounds[-1:]])),
+                        pa.array(np.full(len(rows), part, np.int32)),
+                        pa.array(earlier_equal(lengths, seen)),
                     ],
-                    names=["doc_id", "start", "length", "doc_tokens", "ids"],
+                    names=["doc_id", "start", "length", "doc_tokens", "ids", *NUMBERS],
                 )
             release_memory(encoders=False)
         del coder
@@ -116,19 +122,40 @@ def pack(pieces: DataFrame, max_tokens: int = 2048) -> DataFrame:
 
     Each sequence is filled from offset 0 without gaps. All other columns are
     kept; drop token ids first if only their places are needed, as the rows are
-    shuffled once. Names that begin with ``pack_`` are reserved. No rows give no
-    rows.
+    written once. Names that begin with ``pack_`` are reserved. No rows give no
+    rows. The numbers that ``cut_documents`` gives spare a step in Python; drop
+    them (``NUMBERS``) if pieces were removed or repeated since.
     """
-    rows = stored(pieces.withColumn("pack_row", F.monotonically_increasing_id()), "pieces").withColumn(
-        "pack_part", F.shiftright("pack_row", 33)
+    columns = [name for name in pieces.columns if name not in NUMBERS]
+
+    @F.pandas_udf("long")
+    def earlier_in_task(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        seen = np.zeros(max_tokens + 1, np.int64)
+        for length in batches:
+            yield pd.Series(earlier_equal(length.to_numpy(), seen))
+
+    # Ranks are written with the rows, so the rows themselves need no shuffle.
+    if len(columns) + len(NUMBERS) > len(pieces.columns):
+        pieces = pieces.withColumn("pack_part", F.spark_partition_id()).withColumn("pack_rank", earlier_in_task("length"))
+    rows = stored(pieces, "pieces")
+    counts = rows.groupBy("length", "pack_part").agg(
+        F.count(F.lit(1)).alias("pack_count"), (F.max("pack_rank") + 1).alias("pack_ranks")
     )
-    counts = rows.groupBy("length", "pack_part").agg(F.count(F.lit(1)).alias("pack_count"))
-    earlier = Window.partitionBy("length").orderBy("pack_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.select(
-        "length", "pack_part", F.coalesce(F.sum("pack_count").over(earlier), F.lit(0)).alias("pack_before")
+    whole = F.bool_and(F.col("pack_count") == F.col("pack_ranks"))
+    every = F.explode(F.sequence(F.lit(0), F.lit(max_tokens))).alias("length")
+    none = counts.select("pack_part").distinct().select(every, "pack_part", F.lit(0).alias("pack_count"))
+    earlier = Window.partitionBy("length").orderBy("pack_part").rangeBetween(Window.unboundedPreceding, -1)
+    before = counts.drop("pack_ranks").unionByName(none).withColumn(
+        "pack_before", F.coalesce(F.sum("pack_count").over(earlier), F.lit(0))
     )
+    # A list for each part, by length; written, so that the planner knows how small they are.
+    by_length = F.array_sort(F.collect_set(F.struct("length", "pack_before")))["pack_before"]
+    before = stored(before.groupBy("pack_part").agg(by_length.alias("pack_before")), "ranks")
     # At most max_tokens rows come to the driver.
-    histogram = {r[0]: r[1] for r in counts.groupBy("length").agg(F.sum("pack_count")).collect()}
+    totals = counts.groupBy("length").agg(F.sum("pack_count"), whole).collect()
+    if not all(r[2] for r in totals):
+        raise ValueError(f"pieces were removed or repeated since they were cut: drop {NUMBERS} first")
+    histogram = {r[0]: r[1] for r in totals}
     places = _places(packing_patterns(histogram, max_tokens))
     keys = (places[:, 0] << 44) + places[:, 1]
 
@@ -140,10 +167,9 @@ def pack(pieces: DataFrame, max_tokens: int = 2048) -> DataFrame:
             {"sequence_id": at[:, 3] + past // at[:, 2], "offset": at[:, 4] + past % at[:, 2] * at[:, 0]}
         )
 
-    within = Window.partitionBy("length", "pack_part").orderBy("pack_row")
-    ranked = rows.withColumn("pack_rank", F.row_number().over(within) - 1).join(before, ["length", "pack_part"])
-    placed = ranked.withColumn("pack_place", place("length", F.col("pack_before") + F.col("pack_rank")))
-    return placed.select(*pieces.columns, "pack_place.sequence_id", "pack_place.offset")
+    rank = F.col("pack_rank") + F.col("pack_before")[F.col("length").cast("int")]
+    placed = rows.join(before, "pack_part").withColumn("pack_place", place("length", rank))
+    return placed.select(*columns, "pack_place.sequence_id", "pack_place.offset")
 
 
 def sequences(packed: DataFrame, max_tokens: int = 2048, padding_id: int = 0) -> DataFrame:

@@ -40,7 +40,7 @@ def _vocabulary(name: str) -> str:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document piece in sequences of 2048 tokens, with a checksum of its ids."""
     pieces = packing.cut_documents(_table(spark, folder, "documents"), _vocabulary("word_bpe_49k.json"))
-    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", *packing.NUMBERS)
     return packing.pack(digests)
 
 

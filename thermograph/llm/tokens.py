@@ -138,6 +138,16 @@ def _runs(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return shift + np.arange(len(shift))
 
 
+def earlier_equal(values: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """How many equal values came before each, those that ``seen`` counts included; adds these to ``seen``."""
+    order = np.argsort(values, kind="stable")
+    ordered = values[order]
+    earlier = np.empty(len(values), np.int64)
+    earlier[order] = np.arange(len(values)) - np.searchsorted(ordered, ordered) + seen[ordered]
+    seen += np.bincount(values, minlength=len(seen))
+    return earlier
+
+
 @functools.cache
 def encoder(vocabulary_file: str) -> TextEncoder:
     """One encoder per worker process, kept from task to task."""
