@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from thermograph.plans import reports
+from thermograph.plans import reports, stations
 from thermograph.schemas import CITY_READINGS
 from thermograph.session import checkpoint_root, work_folder
 
@@ -18,7 +18,7 @@ def test_work_folders_are_unique_and_below_the_shared_folder(spark):
     assert a != b and a.startswith(root + "/store-") and b.startswith(root + "/store-")
 
 
-@pytest.mark.parametrize("plan, job", [(reports, "duplicate_city_readings")])
+@pytest.mark.parametrize("plan, job", [(reports, "duplicate_city_readings"), (stations, "station_month_archive")])
 def test_jobs_with_many_groups_give_each_task_a_few_mb(spark, scratch, monkeypatch, plan, job):
     row = {"dt": dt.date(2000, 1, 1), "avg_temp": 1.0, "city": "A", "latitude": "1N", "longitude": "1E"}
     row["loaded_at"] = dt.datetime(2001, 1, 1)
