@@ -54,7 +54,8 @@ def test_places_are_found_without_shuffling_the_ids(spark):
     rows = [(i, draw.randint(1, 9), bytes([i % 256])) for i in range(2000)]
     packed = packing.pack(spark.createDataFrame(rows, "doc_id long, length long, ids binary").repartition(7), max_tokens=16)
     plan = packed._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastExchange" in plan and "hashpartitioning" not in plan
+    rows_side, *counts_side = plan.split("BroadcastExchange")
+    assert counts_side and "ids:binary" in rows_side and "hashpartitioning" not in rows_side
     found = packed.collect()
     assert sorted((r.doc_id, r.length, bytes(r.ids)) for r in found) == rows
     filled = {}

@@ -148,9 +148,9 @@ def pack(pieces: DataFrame, max_tokens: int = 2048) -> DataFrame:
     before = counts.drop("pack_ranks").unionByName(none).withColumn(
         "pack_before", F.coalesce(F.sum("pack_count").over(earlier), F.lit(0))
     )
-    # A list for each part, by length; written, so that the planner knows how small they are.
+    # A list for each part, by length: 16 KB, which the planner can't know.
     by_length = F.array_sort(F.collect_set(F.struct("length", "pack_before")))["pack_before"]
-    before = stored(before.groupBy("pack_part").agg(by_length.alias("pack_before")), "ranks")
+    before = F.broadcast(before.groupBy("pack_part").agg(by_length.alias("pack_before")))
     # At most max_tokens rows come to the driver.
     totals = counts.groupBy("length").agg(F.sum("pack_count"), whole).collect()
     if not all(r[2] for r in totals):
