@@ -12,6 +12,8 @@ import pytest
 from thermograph.operators import infill, neighbours, releases, sites
 from thermograph.plans import stations
 from thermograph.schemas import CITY_READINGS, COUNTRY_READINGS
+from thermograph.sinks.bucketed import BucketedTable
+from thermograph.streaming import alerts
 from thermograph.streaming.alerts import read_alerts, start_record_alerts
 
 UTC = dt.timezone.utc
@@ -148,3 +150,31 @@ def test_alerts_survive_a_stop_between_equal_load_times(spark, scratch):
         (1850, "high", 9.5, 9.0, 15), (1950, "high", 9.0, 2.0, 10), (1950, "high", 9.0, 2.0, 10),
         (1951, "high", 8.0, 2.0, 10), (1953, "low", -1.0, 0.0, 14),
     ]
+
+
+def test_readings_of_all_stations_are_judged_in_one_sort(spark):
+    readings, past = spark.createDataFrame([], CITY_READINGS), spark.createDataFrame([], alerts.PAST)
+    plan = alerts.judged(readings, past)._jdf.queryExecution().executedPlan().toString()
+    assert "Pandas" not in plan and "Python" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_alerts_are_not_repeated_after_a_failure_behind_them(spark, scratch, monkeypatch):
+    def run():
+        start_record_alerts(spark, f"{scratch}/landing", CITY_READINGS, f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+
+    def fail(*_):
+        raise OSError("disk full")
+
+    # A station without a country, and one more reading in a second file.
+    rows = [reading(dt.date(1900 + i, 1, 1), float(i), loaded=LOADED + dt.timedelta(days=i), country=None) for i in range(12)]
+    spark.createDataFrame(rows[:11], CITY_READINGS).write.parquet(f"{scratch}/landing/a")
+    with monkeypatch.context() as broken:
+        broken.setattr(BucketedTable, "apply", fail)
+        with pytest.raises(Exception, match="disk full"):
+            run()
+    run()
+    spark.createDataFrame(rows[11:], CITY_READINGS).write.parquet(f"{scratch}/landing/b")
+    run()
+    got = sorted((r.avg_temp, r.previous_record, r.past_readings) for r in read_alerts(spark, f"{scratch}/out").collect())
+    assert got == [(10.0, 9.0, 10), (11.0, 10.0, 11)]
